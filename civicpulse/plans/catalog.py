@@ -9,7 +9,7 @@ multiply entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import date_lit, day_of_text
@@ -30,8 +30,14 @@ REGIONS = [
 
 ONBOARDING_DEFAULT_DAY = "2019-05-01"
 
-_ipa = F.col("publiccode.it.riuso.codiceIPA")
-_used_by = F.col("publiccode.usedBy")
+
+def _ipa() -> Column:
+    return F.col("publiccode.it.riuso.codiceIPA")
+
+
+def _used_by() -> Column:
+    return F.col("publiccode.usedBy")
+
 
 DAILY_COLUMNS = [
     "timestamp", "num_pas", "num_softwares", "num_softwares_reuse", "num_softwares_reusing",
@@ -46,7 +52,7 @@ def dated_entries(entries: DataFrame) -> DataFrame:
 
 def _used_codes(entries: DataFrame) -> DataFrame:
     """One row per entry and non-null usedBy element, lower-cased as ``code``."""
-    return entries.select("list_pos", "day", F.explode(_used_by).alias("code")).where(
+    return entries.select("list_pos", "day", F.explode(_used_by()).alias("code")).where(
         F.col("code").isNotNull()
     ).withColumn("code", F.lower("code"))
 
@@ -56,11 +62,11 @@ def catalog_daily(entries: DataFrame) -> DataFrame:
     dated = dated_entries(entries)
     base = dated.groupBy(F.col("day").alias("timestamp")).agg(
         F.count(F.lit(1)).alias("num_softwares"),
-        F.count_if(_ipa.isNotNull()).alias("num_softwares_reuse"),
-        F.count_if(F.coalesce(F.array_size(_used_by), F.lit(0)) > 0).alias("num_softwares_reusing"),
+        F.count_if(_ipa().isNotNull()).alias("num_softwares_reuse"),
+        F.count_if(F.coalesce(F.array_size(_used_by()), F.lit(0)) > 0).alias("num_softwares_reusing"),
         F.avg(F.coalesce(array_mean(F.col("vitalityDataChart")), F.lit(0.0))).alias("vitality"),
     )
-    pas = first_seen_count(dated, F.lower(_ipa), F.col("day"), F.col("list_pos"), "num_pas", "timestamp")
+    pas = first_seen_count(dated, F.lower(_ipa()), F.col("day"), F.col("list_pos"), "num_pas", "timestamp")
     used = _used_codes(dated)
     reusing = first_seen_count(used, F.col("code"), F.col("day"), F.col("list_pos"), "num_pas_reusing", "timestamp")
     counts = align_metrics([pas, reusing], "timestamp", ["num_pas", "num_pas_reusing"])
@@ -77,7 +83,7 @@ def catalog_first_seen_by_date(entries: DataFrame) -> DataFrame:
     dated = dated_entries(entries)
     days = dated.select(F.col("day").alias("timestamp")).distinct()
     pas = (
-        dated.where(_ipa.isNotNull()).groupBy(F.lower(_ipa).alias("code"))
+        dated.where(_ipa().isNotNull()).groupBy(F.lower(_ipa()).alias("code"))
         .agg(F.min("day").alias("timestamp")).groupBy("timestamp").agg(F.count(F.lit(1)).alias("num_pas"))
     )
     reusing = (
@@ -93,8 +99,8 @@ def catalog_reuse_ratios(entries: DataFrame) -> DataFrame:
     dated = dated_entries(entries)
     n = F.count(F.lit(1)).cast("double")
     return dated.agg(
-        F.try_divide(F.count_if(_ipa.isNotNull()).cast("double"), n).alias("num_reuse_percent"),
-        F.try_divide(F.count_if(F.coalesce(F.array_size(_used_by), F.lit(0)) > 0).cast("double"), n).alias(
+        F.try_divide(F.count_if(_ipa().isNotNull()).cast("double"), n).alias("num_reuse_percent"),
+        F.try_divide(F.count_if(F.coalesce(F.array_size(_used_by()), F.lit(0)) > 0).cast("double"), n).alias(
             "num_reusing_percent"
         ),
     )
@@ -132,7 +138,7 @@ def pa_registry_conflicts(registry: DataFrame) -> DataFrame:
 def catalog_by_region(spark: SparkSession, entries: DataFrame, registry: DataFrame) -> DataFrame:
     """Publishing PAs and entries per region, for all twenty regions."""
     regions = registry_regions(registry).select("code", "regione")
-    published = entries.where(_ipa.isNotNull()).select(F.lower(_ipa).alias("code"))
+    published = entries.where(_ipa().isNotNull()).select(F.lower(_ipa()).alias("code"))
     per_region = published.join(regions, "code", "inner").groupBy("regione").agg(
         F.count_distinct("code").alias("num_pas"), F.count(F.lit(1)).alias("num_softwares")
     )
@@ -142,7 +148,7 @@ def catalog_by_region(spark: SparkSession, entries: DataFrame, registry: DataFra
 def catalog_reuse_by_region(spark: SparkSession, entries: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct reusing PAs and entries they use, per region of the reusing PA."""
     regions = registry_regions(registry).select("code", "regione")
-    used = entries.select("list_pos", F.explode(_used_by).alias("code")).where(F.col("code").isNotNull())
+    used = entries.select("list_pos", F.explode(_used_by()).alias("code")).where(F.col("code").isNotNull())
     per_region = used.withColumn("code", F.lower("code")).join(regions, "code", "inner").groupBy("regione").agg(
         F.count_distinct("code").alias("reusing_pas"), F.count_distinct("list_pos").alias("used_entries")
     )
@@ -166,7 +172,7 @@ def catalog_audiences(entries: DataFrame) -> DataFrame:
 def catalog_category_counts(entries: DataFrame) -> DataFrame:
     """Entries and distinct publishing PAs per category across the catalogue."""
     listed = entries.select(
-        "list_pos", F.lower(_ipa).alias("code"), F.explode(F.array_distinct("publiccode.categories")).alias("category")
+        "list_pos", F.lower(_ipa()).alias("code"), F.explode(F.array_distinct("publiccode.categories")).alias("category")
     ).where(F.col("category").isNotNull())
     return listed.groupBy("category").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("code").alias("pas")
@@ -182,7 +188,7 @@ def registration_day(registrations: DataFrame) -> DataFrame:
 def onboarding_daily(registrations: DataFrame, entries: DataFrame) -> DataFrame:
     """Daily registrations and those whose PA has any catalogue entry (semi-join flag)."""
     regs = registration_day(registrations).where(F.col("day").isNotNull())
-    codes = entries.select(F.lower(_ipa).alias("code"))
+    codes = entries.select(F.lower(_ipa()).alias("code"))
     flagged = exists_flag(regs, F.lower("ipa"), codes, "code", "has_software")
     return flagged.groupBy(F.col("day").alias("timestamp")).agg(
         F.count(F.lit(1)).alias("num_pas"), F.count_if("has_software").alias("num_pas_with_softwares")
@@ -206,13 +212,13 @@ def catalogue_entry_check(entries: DataFrame, registry: DataFrame) -> DataFrame:
         entries.where(F.col("slug").isNotNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("slug", F.lit(True).alias("_repeated"))
     )
-    checked = exists_flag(entries, F.lower(_ipa), known, "code", "_registered").join(repeated, "slug", "left")
+    checked = exists_flag(entries, F.lower(_ipa()), known, "code", "_registered").join(repeated, "slug", "left")
     release = F.col("publiccode.releaseDate")
     rules = [
         ("release_date", day_of_text(release).isNull(), release),
         ("vitality", F.coalesce(F.array_size("vitalityDataChart"), F.lit(0)) == 0, F.lit(None)),
-        ("used_by", _used_by.isNull(), F.lit(None)),
-        ("ipa_unregistered", _ipa.isNotNull() & ~F.col("_registered"), _ipa),
+        ("used_by", _used_by().isNull(), F.lit(None)),
+        ("ipa_unregistered", _ipa().isNotNull() & ~F.col("_registered"), _ipa()),
         ("slug_repeated", F.coalesce(F.col("_repeated"), F.lit(False)), F.col("slug")),
     ]
     return rule_violations(checked, ["list_pos"], rules)

@@ -34,14 +34,22 @@ CHAT_COLUMNS = ["timestamp", "num_registered_users", "num_channels", "num_messag
 
 # ---------------------------------------------------------------- code hosting
 
-_author = F.col("commit.author.name")
-_is_commit = F.col("endpoint") == "commits"
-_is_pr = (F.col("endpoint") == "issues") & F.col("pull_request").isNotNull()
+def _author() -> Column:
+    return F.col("commit.author.name")
+
+
+def _is_commit() -> Column:
+    return F.col("endpoint") == "commits"
+
+
+def _is_pr() -> Column:
+    """An issue record that is a pull request."""
+    return (F.col("endpoint") == "issues") & F.col("pull_request").isNotNull()
 
 
 def with_record_day(records: DataFrame) -> DataFrame:
     """Add ``day``: the date written in a record's time text (author date for commits)."""
-    text = F.when(_is_commit, F.col("commit.author.date")).otherwise(F.col("created_at"))
+    text = F.when(_is_commit(), F.col("commit.author.date")).otherwise(F.col("created_at"))
     return records.withColumn("day", day_of_text(text))
 
 
@@ -50,7 +58,7 @@ def _counted_code(records: DataFrame, as_of: str) -> DataFrame:
     return with_record_day(records).where(
         F.col("day").isNotNull()
         & (F.col("day") < date_lit(as_of))
-        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr)
+        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
     )
 
 
@@ -58,9 +66,9 @@ def _code_metrics() -> dict[str, Column]:
     return {
         "num_repos": F.count_if(F.col("endpoint") == "repos"),
         "num_forks": F.count_if(F.col("endpoint") == "forks"),
-        "num_contribs": F.count_distinct(F.when(_is_commit, _author)),
-        "num_commits": F.count_if(_is_commit),
-        "num_pr": F.count_if(_is_pr),
+        "num_contribs": F.count_distinct(F.when(_is_commit(), _author())),
+        "num_commits": F.count_if(_is_commit()),
+        "num_pr": F.count_if(_is_pr()),
     }
 
 
@@ -93,8 +101,8 @@ def code_changes_since(records: DataFrame, since: str, as_of: str = AS_OF) -> Da
         & (F.col("day") < date_lit(as_of))
         & (
             (F.col("endpoint").isin("repos", "forks") & instant_ok)
-            | (_is_pr & instant_ok)
-            | (_is_commit & commit_ok)
+            | (_is_pr() & instant_ok)
+            | (_is_commit() & commit_ok)
         )
     )
     daily = metric_table(counted, F.col("day").alias("timestamp"), _code_metrics())
@@ -108,9 +116,9 @@ def code_activity_by_repo(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
         counted,
         ["repo", F.col("day").alias("timestamp")],
         {
-            "commits": F.count_if(_is_commit),
-            "contributors": F.count_distinct(F.when(_is_commit, _author)),
-            "prs": F.count_if(_is_pr),
+            "commits": F.count_if(_is_commit()),
+            "contributors": F.count_distinct(F.when(_is_commit(), _author())),
+            "prs": F.count_if(_is_pr()),
             "forks": F.count_if(F.col("endpoint") == "forks"),
         },
     )
@@ -123,9 +131,9 @@ def code_activity_weekly(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
         counted,
         F.trunc("day", "week").alias("week"),
         {
-            "commits": F.count_if(_is_commit),
-            "contributors": F.count_distinct(F.when(_is_commit, _author)),
-            "prs": F.count_if(_is_pr),
+            "commits": F.count_if(_is_commit()),
+            "contributors": F.count_distinct(F.when(_is_commit(), _author())),
+            "prs": F.count_if(_is_pr()),
             "forks": F.count_if(F.col("endpoint") == "forks"),
             "repos": F.count_if(F.col("endpoint") == "repos"),
         },
@@ -134,13 +142,13 @@ def code_activity_weekly(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 def code_contributors_daily_approx(records: DataFrame, as_of: str = AS_OF, rsd: float = 0.02) -> DataFrame:
     """Per day with a named commit: HyperLogLog++ distinct authors and exact commits."""
-    commits = _counted_code(records, as_of).where(_is_commit)
+    commits = _counted_code(records, as_of).where(_is_commit())
     return (
         commits.groupBy(F.col("day").alias("timestamp"))
         .agg(
-            F.approx_count_distinct(_author, rsd).cast("bigint").alias("approx_contribs"),
+            F.approx_count_distinct(_author(), rsd).cast("bigint").alias("approx_contribs"),
             F.count(F.lit(1)).alias("commits"),
-            F.count(_author).alias("_named"),
+            F.count(_author()).alias("_named"),
         )
         .where(F.col("_named") > 0)
         .drop("_named")
@@ -157,8 +165,8 @@ def code_contributors_rolling(records: DataFrame, as_of: str = AS_OF, days: int
     The per-author step is partitioned by author over their distinct days;
     the running sums run over one row per calendar day.
     """
-    commits = _counted_code(records, as_of).where(_is_commit & _author.isNotNull())
-    pairs = commits.select(_author.alias("name"), F.unix_date("day").alias("d")).distinct()
+    commits = _counted_code(records, as_of).where(_is_commit() & _author().isNotNull())
+    pairs = commits.select(_author().alias("name"), F.unix_date("day").alias("d")).distinct()
     by_author = Window.partitionBy("name").orderBy("d")
     islands = (
         pairs.withColumn("_gap", F.col("d") - F.lag("d").over(by_author))

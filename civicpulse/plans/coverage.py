@@ -7,11 +7,11 @@ regional rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions.dates import date_lit, is_dmy, month_start, parse_dmy
-from civicpulse.functions.numeric import percent, percent_2dp, sum_or_zero
+from civicpulse.functions.dates import date_lit, month_start, parse_dmy
+from civicpulse.functions.numeric import percent_2dp, sum_or_zero
 from civicpulse.functions.text import is_blank, is_digits
 from civicpulse.operators.ordered import running_total
 from civicpulse.operators.reshape import rule_violations
@@ -30,7 +30,9 @@ COUNT_COLUMNS = [
 NO_DATE = "1900-01-01"
 INSTALLED = "Installato"
 
-_installed = F.coalesce(F.col("stato_comune") == INSTALLED, F.lit(False))
+
+def _installed() -> Column:
+    return F.coalesce(F.col("stato_comune") == INSTALLED, F.lit(False))
 
 
 def card_municipalities(rollout: DataFrame) -> DataFrame:
@@ -51,12 +53,12 @@ def card_coverage_regions(municipalities: DataFrame, keep_unreached: bool = Fals
     """
     per = municipalities.where(F.col("regione").isNotNull()).groupBy(F.col("regione").alias("Regione")).agg(
         sum_or_zero(F.col("popolazione")).alias("Popolazione"),
-        sum_or_zero(F.when(_installed, F.col("popolazione"))).alias("Raggiunta"),
+        sum_or_zero(F.when(_installed(), F.col("popolazione"))).alias("Raggiunta"),
         sum_or_zero(F.col("totale_cie_emesse")).alias("CIE"),
-        F.count_if(_installed).alias("_installed"),
+        F.count_if(_installed()).alias("_n_installed"),
     )
     if not keep_unreached:
-        per = per.where(F.col("_installed") > 0)
+        per = per.where(F.col("_n_installed") > 0)
     reached = percent_2dp(F.col("Raggiunta"), F.col("Popolazione"))
     cards = percent_2dp(F.col("CIE"), F.col("Popolazione"))
     cards_reached = percent_2dp(F.col("CIE"), F.col("Raggiunta"))
@@ -88,9 +90,9 @@ def card_coverage_by_province(rollout: DataFrame) -> DataFrame:
     """Per (region, province): municipalities, installed, population, reached, cards, share reached."""
     per = rollout.groupBy(F.col("regione").alias("Regione"), F.col("provincia").alias("Provincia")).agg(
         F.count(F.lit(1)).alias("municipalities"),
-        F.count_if(_installed).alias("installed"),
+        F.count_if(_installed()).alias("installed"),
         sum_or_zero(F.col("popolazione")).alias("Popolazione"),
-        sum_or_zero(F.when(_installed, F.col("popolazione"))).alias("Raggiunta"),
+        sum_or_zero(F.when(_installed(), F.col("popolazione"))).alias("Raggiunta"),
         sum_or_zero(F.col("totale_cie_emesse")).alias("CIE"),
     )
     return per.withColumn("pct_reached", percent_2dp(F.col("Raggiunta"), F.col("Popolazione")))
@@ -99,7 +101,7 @@ def card_coverage_by_province(rollout: DataFrame) -> DataFrame:
 def card_installations_monthly(municipalities: DataFrame) -> DataFrame:
     """Municipalities reaching card issuance per month of first installation, with the running total."""
     first = F.col("data_prima_installazione")
-    installed = municipalities.where(_installed & first.isNotNull() & (first != date_lit(NO_DATE)))
+    installed = municipalities.where(_installed() & first.isNotNull() & (first != date_lit(NO_DATE)))
     monthly = installed.groupBy("regione", month_start(first).alias("month")).agg(
         F.count(F.lit(1)).alias("installed"), sum_or_zero(F.col("popolazione")).alias("population")
     )

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicpulse.functions.dates import date_lit, day_start_instant, instant_day
+from civicpulse.functions.dates import date_lit, day_start_instant, epoch_text_day, instant_day
 from civicpulse.plans.community import _is_commit, _is_pr, counted_channels, reply_count, with_record_day
-from civicpulse.functions.dates import epoch_text_day
 from civicpulse.sources.schemas import schema_of
 
 CLOCK_DDL = "event_ts TIMESTAMP"
@@ -66,13 +65,13 @@ def code_activity_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = with_record_day(reader.parquet(landing_dir)).where(
         F.col("day").isNotNull() & (F.col("day") < date_lit(as_of))
-        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr)
+        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
     )
     events = records.select(
         day_start_instant(F.col("day")).alias("event_ts"),
         F.col("endpoint"),
-        F.when(_is_commit, F.col("commit.author.name")).alias("author"),
-        _is_pr.alias("is_pr"),
+        F.when(_is_commit(), F.col("commit.author.name")).alias("author"),
+        _is_pr().alias("is_pr"),
     )
     clock = _clock_rows(spark, clock_dir, {"endpoint": "string", "author": "string", "is_pr": "boolean"})
     daily = (
