@@ -43,13 +43,19 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir: str):
+def duckdb_over(folder: str):
+    """A DuckDB connection with every table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(sf_dir):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, name)}')")
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir: str):
+    con = duckdb_over(sf_dir)
     yield con
     con.close()
 
