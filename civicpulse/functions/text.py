@@ -44,10 +44,6 @@ def strip_newlines(c: Column | str) -> Column:
     return F.translate(_col(c), "\n", "")
 
 
-def lower_code(c: Column | str) -> Column:
-    return F.lower(_col(c))
-
-
 def place_key(name: Column, province: Column, region: Column) -> Column:
     """Cache key ``name_province_region``."""
     return F.concat_ws("_", name, province, region)

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.operators.joins import attach_one_row
+
 
 def metric_table(df: DataFrame, key: str | Column | list, metrics: dict[str, Column]) -> DataFrame:
     """One row per key with every metric computed in the same aggregate."""
@@ -72,12 +74,12 @@ def rescale_to_total(groups: DataFrame, code: str, value: str, target: DataFrame
     The groups are already aggregated (a handful of codes), so the two
     one-row side aggregates are broadcast joins of a proven single row.
     """
-    scaled = groups.crossJoin(F.broadcast(target)).crossJoin(F.broadcast(denominator)).withColumn(
+    scaled = attach_one_row(attach_one_row(groups, target), denominator).withColumn(
         "_share", F.try_divide((F.col(value) * F.col("target")).cast("double"), F.col("denom").cast("double"))
     )
     summary = scaled.agg(F.sum("_share").alias("_shared"), F.max(code).alias("_top"))
     return (
-        scaled.crossJoin(F.broadcast(summary))
+        attach_one_row(scaled, summary)
         .withColumn(
             "totale",
             F.when(

@@ -9,8 +9,6 @@ combined map-side by the partial aggregate before the shuffle.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -31,8 +31,8 @@ def scan_registry_tsv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", "").option("encoding", "UTF-8").csv(path)
     )
     first = df.columns[0]
-    if first.startswith("﻿"):
-        df = df.withColumnRenamed(first, first.lstrip("﻿"))
+    if first.startswith("\ufeff"):
+        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
     return df
 
 
@@ -44,19 +44,32 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_xml_rows(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
-    """XML where each ``row_tag`` element is a record of text fields.
+def scan_xml_rows(spark: SparkSession, path: str, row_tag: str, field_tag: str = "FIELD") -> DataFrame:
+    """XML where each ``row_tag`` element is a record of text fields, as ``fields: map<string,string>``.
 
-    A field named by a ``NAME`` attribute (``<FIELD NAME="X">v</FIELD>``) and
-    a plain child element (``<X>v</X>``) both become column ``X``; values are
-    trimmed and an empty element is ``''``.
+    A field is named by its ``NAME`` attribute (``<FIELD NAME="X">v</FIELD>``)
+    or, for a plain child element (``<X>v</X>``), by its tag. Values are
+    trimmed and an empty element is ``''``. Every value stays text.
     """
     raw = (
         spark.read.format("xml").option("rowTag", row_tag)
-        .option("inferSchema", False).option("ignoreSurroundingSpaces", True)
+        .option("inferSchema", False).option("valueTag", "_VALUE").option("attributePrefix", "_")
         .load(path)
     )
-    return raw
+    parts = []
+    if field_tag in raw.columns:
+        named = F.col(field_tag)
+        if not isinstance(raw.schema[field_tag].dataType, ArrayType):
+            named = F.array(named)
+        parts.append(F.map_from_entries(F.transform(
+            named, lambda x: F.struct(x["_NAME"], F.coalesce(F.trim(x["_VALUE"]), F.lit("")))
+        )))
+    plain = [c for c in raw.columns if c != field_tag and not c.startswith("_")]
+    if plain:
+        parts.append(F.create_map(*[
+            x for c in plain for x in (F.lit(c), F.coalesce(F.trim(F.col(f"`{c}`").cast("string")), F.lit("")))
+        ]))
+    return raw.select((F.map_concat(*parts) if len(parts) > 1 else parts[0]).alias("fields"))
 
 
 def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | str, items: str | None) -> DataFrame:
