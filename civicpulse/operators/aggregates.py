@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.operators.joins import attach_one_row
@@ -64,22 +64,25 @@ def first_seen_count(df: DataFrame, entity: Column, day: Column, order: Column,
     )
 
 
-def rescale_to_total(groups: DataFrame, code: str, value: str, target: DataFrame, denominator: DataFrame) -> DataFrame:
+def rescale_to_total(groups: DataFrame, code: str, value: str, target: DataFrame) -> DataFrame:
     """Share a target total out over groups in proportion to their values.
 
-    ``groups`` has one row per code with its summed ``value``; ``target`` and
-    ``denominator`` are one-row frames with columns ``target`` and ``denom``.
-    Each group gets ``value * target / denom`` in floating point, and the
-    highest code also gets any positive remainder ``target - sum(shares)``.
-    The groups are already aggregated (a handful of codes), so the two
-    one-row side aggregates are broadcast joins of a proven single row.
+    ``groups`` has one row per code with its summed ``value``, including a
+    row for the null code, whose value counts in the denominator only;
+    ``target`` is a one-row frame with column ``target``. Each code gets
+    ``value * target / sum of all values`` in floating point, and the highest
+    code also gets any positive remainder ``target - sum(shares)``. The
+    denominator, the share sum and the highest code are windows over the
+    grouped rows (a handful of codes), so the source is scanned once.
     """
-    scaled = attach_one_row(attach_one_row(groups, target), denominator).withColumn(
-        "_share", F.try_divide((F.col(value) * F.col("target")).cast("double"), F.col("denom").cast("double"))
-    )
-    summary = scaled.agg(F.sum("_share").alias("_shared"), F.max(code).alias("_top"))
+    whole = Window.partitionBy()
+    with_target = attach_one_row(groups, target)
+    scaled = with_target.withColumn("_denom", F.sum(value).over(whole)).withColumn(
+        "_share", F.try_divide((F.col(value) * F.col("target")).cast("double"), F.col("_denom").cast("double"))
+    ).where(F.col(code).isNotNull())
     return (
-        attach_one_row(scaled, summary)
+        scaled.withColumn("_shared", F.sum("_share").over(whole))
+        .withColumn("_top", F.max(code).over(whole))
         .withColumn(
             "totale",
             F.when(
@@ -87,7 +90,7 @@ def rescale_to_total(groups: DataFrame, code: str, value: str, target: DataFrame
                 F.col("_share") + F.greatest(F.col("target") - F.col("_shared"), F.lit(0.0)),
             ).otherwise(F.col("_share")),
         )
-        .drop("_share", "_shared", "_top", "target", "denom")
+        .drop("_share", "_shared", "_top", "_denom", "target")
     )
 
 

@@ -53,11 +53,7 @@ def with_record_day(records: DataFrame) -> DataFrame:
 
 def _counted_code(records: DataFrame, as_of: str) -> DataFrame:
     """Records that create a day: repos, forks, commits and pull-request issues before ``as_of``."""
-    return with_record_day(records).where(
-        F.col("day").isNotNull()
-        & (F.col("day") < date_lit(as_of))
-        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
-    )
+    return with_record_day(records).where(_counted_predicate(as_of))
 
 
 def _code_metrics() -> dict[str, Column]:
@@ -70,8 +66,27 @@ def _code_metrics() -> dict[str, Column]:
     }
 
 
-def _member_gauge(records: DataFrame) -> DataFrame:
-    return records.where(F.col("endpoint") == "members").agg(F.count(F.lit(1)).alias("num_members"))
+def _daily_with_gauge(records: DataFrame, counted: Column) -> DataFrame:
+    """Daily metrics of the ``counted`` records plus the member gauge, from one scan.
+
+    Member records join the same aggregate under a null day, where they are
+    counted; :func:`gauge_on_latest_day` moves that count to the latest day.
+    """
+    members = F.col("endpoint") == "members"
+    rows = with_record_day(records).where(counted | members).withColumn(
+        "day", F.when(counted, F.col("day"))
+    )
+    metrics = {**_code_metrics(), "num_members": F.count_if(members)}
+    keyed = metric_table(rows, F.col("day").alias("timestamp"), metrics)
+    return gauge_on_latest_day(keyed, "timestamp", "num_members").select(*CODE_COLUMNS)
+
+
+def _counted_predicate(as_of: str) -> Column:
+    return (
+        F.col("day").isNotNull()
+        & (F.col("day") < date_lit(as_of))
+        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
+    )
 
 
 def code_activity(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -80,8 +95,7 @@ def code_activity(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
     Days on or after ``as_of`` are open or future and dropped; plain issues
     and member records create no day. Records landed twice count twice.
     """
-    daily = metric_table(_counted_code(records, as_of), F.col("day").alias("timestamp"), _code_metrics())
-    return gauge_on_latest_day(daily, "timestamp", _member_gauge(records), "num_members").select(*CODE_COLUMNS)
+    return _daily_with_gauge(records, _counted_predicate(as_of))
 
 
 def code_changes_since(records: DataFrame, since: str, as_of: str = AS_OF) -> DataFrame:
@@ -91,10 +105,9 @@ def code_changes_since(records: DataFrame, since: str, as_of: str = AS_OF) -> Da
     commits count when the midnight starting their day is after ``since``.
     """
     since_ts = instant_lit(since)
-    dated = with_record_day(records)
     instant_ok = F.coalesce(parse_instant(F.col("created_at")) >= since_ts, F.lit(False))
     commit_ok = F.coalesce(day_start_instant(F.col("day")) > since_ts, F.lit(False))
-    counted = dated.where(
+    counted = (
         F.col("day").isNotNull()
         & (F.col("day") < date_lit(as_of))
         & (
@@ -103,8 +116,7 @@ def code_changes_since(records: DataFrame, since: str, as_of: str = AS_OF) -> Da
             | (_is_commit() & commit_ok)
         )
     )
-    daily = metric_table(counted, F.col("day").alias("timestamp"), _code_metrics())
-    return gauge_on_latest_day(daily, "timestamp", _member_gauge(records), "num_members").select(*CODE_COLUMNS)
+    return _daily_with_gauge(records, counted)
 
 
 def code_activity_by_repo(records: DataFrame, as_of: str = AS_OF) -> DataFrame:

@@ -24,10 +24,7 @@ def test_rescaled_shares_add_up_to_the_target(spark, values, target):
     denom = sum(values)
     if denom == 0:
         return
-    out = rescale_to_total(
-        groups, "code", "s",
-        spark.createDataFrame([(target,)], "target BIGINT"), spark.createDataFrame([(denom,)], "denom BIGINT"),
-    ).collect()
+    out = rescale_to_total(groups, "code", "s", spark.createDataFrame([(target,)], "target BIGINT")).collect()
     assert abs(sum(r["totale"] for r in out) - target) < 1e-6 * max(1, target)
     by_code = {r["code"]: r["totale"] for r in out}
     for i, v in enumerate(values[:-1]):
@@ -35,11 +32,8 @@ def test_rescaled_shares_add_up_to_the_target(spark, values, target):
 
 
 def test_rescale_gives_the_remainder_of_unknown_rows_to_the_highest_code(spark):
-    groups = spark.createDataFrame([(1, 20), (3, 60)], "code INT, s BIGINT")
-    out = rescale_to_total(
-        groups, "code", "s", spark.createDataFrame([(1000,)], "target BIGINT"),
-        spark.createDataFrame([(100,)], "denom BIGINT"),
-    )
+    groups = spark.createDataFrame([(1, 20), (3, 60), (None, 20)], "code INT, s BIGINT")
+    out = rescale_to_total(groups, "code", "s", spark.createDataFrame([(1000,)], "target BIGINT"))
     got = {r["code"]: r["totale"] for r in out.collect()}
     assert got == {1: 200.0, 3: 800.0}
 
@@ -70,9 +64,8 @@ def test_align_metrics_keeps_every_key_once_with_zeros(spark):
 
 
 def test_gauge_lands_on_the_latest_day_only(spark):
-    daily = spark.createDataFrame([(dt.date(2022, 1, 1),), (dt.date(2022, 1, 3),)], "d DATE")
-    gauge = spark.createDataFrame([(42,)], "g BIGINT")
-    got = sorted(tuple(r) for r in gauge_on_latest_day(daily, "d", gauge, "g").collect())
+    keyed = spark.createDataFrame([(dt.date(2022, 1, 1), 0), (dt.date(2022, 1, 3), 0), (None, 42)], "d DATE, g BIGINT")
+    got = sorted(tuple(r) for r in gauge_on_latest_day(keyed, "d", "g").collect())
     assert got == [(dt.date(2022, 1, 1), 0), (dt.date(2022, 1, 3), 42)]
 
 
