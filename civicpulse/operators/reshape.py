@@ -13,12 +13,19 @@ def unpivot_columns(df: DataFrame, ids: list[str], columns: list[str], name: str
     return df.unpivot(ids, present, name, value)
 
 
-def decode(code: Column, labels: dict[int, str]) -> Column:
-    """Label of a code from a fixed list; null for a null or unlisted code."""
+def decode(code: Column, labels: dict[int, str], strict: bool = False) -> Column:
+    """Label of a code from a fixed list; null for a null or unlisted code.
+
+    With ``strict``, an unlisted non-null code fails the job instead.
+    """
     pairs = []
     for k, v in labels.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), code)
+    label = F.try_element_at(F.create_map(*pairs), code)
+    if not strict:
+        return label
+    unknown = F.raise_error(F.concat(F.lit("unlisted code: "), code.cast("string")))
+    return F.when(code.isNotNull() & label.isNull(), unknown).otherwise(label)
 
 
 def explode_with_ordinal(df: DataFrame, key: Column, arr: Column, order: str, key_name: str, value_name: str) -> DataFrame:
@@ -63,3 +70,11 @@ def rule_violations(df: DataFrame, ids: list[str], rules: list[tuple[str, Column
         for name, pred, val in rules
     ]
     return df.select(*ids, F.inline(F.array_compact(F.array(*structs))))
+
+
+def any_rule_broken(rules: list[tuple[str, Column, Column]]) -> Column:
+    """True for rows that break at least one of ``rules``; selects quarantined rows in the same pass."""
+    broken = F.lit(False)
+    for _, pred, _ in rules:
+        broken = broken | F.coalesce(pred, F.lit(False))
+    return broken

@@ -16,7 +16,7 @@ from civicpulse.functions.dates import date_lit, day_of_text
 from civicpulse.functions.numeric import array_mean
 from civicpulse.operators.aggregates import align_metrics, first_seen_count
 from civicpulse.operators.joins import exists_flag, fill_dimension
-from civicpulse.operators.reshape import explode_with_ordinal, rule_violations
+from civicpulse.operators.reshape import any_rule_broken, explode_with_ordinal, rule_violations
 from civicpulse.sources.sinks import publish_table, published_row_counts
 from civicpulse.sources.tables import fresh_dir, read_table, shared_dir
 
@@ -205,8 +205,8 @@ def onboarding_first_registrations(registrations: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_entry_check(entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Entries and the rules they break: release date, vitality, usedBy, unregistered PA, repeated slug."""
+def _entry_rules(entries: DataFrame, registry: DataFrame) -> tuple[DataFrame, list]:
+    """Entries with registry and repeated-slug flags, and the rules of the strict job."""
     known = registry.where(F.col("cod_amm").isNotNull()).select(F.lower("cod_amm").alias("code"))
     repeated = (
         entries.where(F.col("slug").isNotNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("_n"))
@@ -221,6 +221,12 @@ def catalogue_entry_check(entries: DataFrame, registry: DataFrame) -> DataFrame:
         ("ipa_unregistered", _ipa().isNotNull() & ~F.col("_registered"), _ipa()),
         ("slug_repeated", F.coalesce(F.col("_repeated"), F.lit(False)), F.col("slug")),
     ]
+    return checked, rules
+
+
+def catalogue_entry_check(entries: DataFrame, registry: DataFrame) -> DataFrame:
+    """Entries and the rules they break: release date, vitality, usedBy, unregistered PA, repeated slug."""
+    checked, rules = _entry_rules(entries, registry)
     return rule_violations(checked, ["list_pos"], rules)
 
 
@@ -281,11 +287,11 @@ def onboarding_first_registrations_job(spark: SparkSession, root: str) -> DataFr
 def catalogue_entry_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Rule report over the catalogue; flagged entries are written to a quarantine table."""
     entries = read_table(spark, root, "catalogue_entries")
-    report = catalogue_entry_check(entries, read_table(spark, root, "pa_registry"))
-    path = fresh_dir(spark, "quarantine/catalogue_entries")
-    flagged = entries.join(report.select("list_pos").distinct(), "list_pos", "left_semi")
-    flagged.write.mode("errorifexists").parquet(path)
-    return report
+    checked, rules = _entry_rules(entries, read_table(spark, root, "pa_registry"))
+    checked.where(any_rule_broken(rules)).select(*entries.columns).write.mode("errorifexists").parquet(
+        fresh_dir(spark, "quarantine/catalogue_entries")
+    )
+    return rule_violations(checked, ["list_pos"], rules)
 
 
 def catalogue_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from civicpulse.functions.dates import date_lit, month_start, parse_dmy
 from civicpulse.functions.numeric import percent_2dp, sum_or_zero
 from civicpulse.functions.text import is_blank, is_digits
 from civicpulse.operators.ordered import running_total
-from civicpulse.operators.reshape import rule_violations
+from civicpulse.operators.reshape import any_rule_broken, rule_violations
 from civicpulse.sources.sinks import publish_table, published_row_counts
 from civicpulse.sources.tables import fresh_dir, read_table, shared_dir
 
@@ -108,8 +108,8 @@ def card_installations_monthly(municipalities: DataFrame) -> DataFrame:
     return running_total(monthly, ["regione"], "month", "installed", "cumulative_installed")
 
 
-def card_rollout_check(rollout: DataFrame) -> DataFrame:
-    """Municipalities and the rules that would distort coverage: code, region, population, state, date."""
+def card_rollout_rules(rollout: DataFrame) -> list:
+    """The rules that would distort coverage: code, region, population, state, date."""
     bad_dates = [
         F.when(F.col(c).isNotNull() & (F.col(c) != "") & parse_dmy(c).isNull(), F.col(c)) for c in DATE_COLUMNS
     ]
@@ -122,7 +122,12 @@ def card_rollout_check(rollout: DataFrame) -> DataFrame:
         ("state", state.isNull() | ((F.lower(F.trim(state)) == "installato") & (state != INSTALLED)), state),
         ("date", first_bad.isNotNull(), first_bad),
     ]
-    return rule_violations(rollout, ["codice_istat"], rules)
+    return rules
+
+
+def card_rollout_check(rollout: DataFrame) -> DataFrame:
+    """Municipalities and the rules they break, one row per broken rule."""
+    return rule_violations(rollout, ["codice_istat"], card_rollout_rules(rollout))
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -154,12 +159,10 @@ def card_installations_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 def card_rollout_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Rule report over the rollout file; flagged municipalities go to a quarantine table."""
     rollout = _rollout(spark, root)
-    report = card_rollout_check(rollout)
-    path = fresh_dir(spark, "quarantine/card_rollout")
-    rollout.join(report.select("codice_istat").distinct(), "codice_istat", "left_semi").write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return report
+    rollout.where(any_rule_broken(card_rollout_rules(rollout))).write.mode("errorifexists").parquet(
+        fresh_dir(spark, "quarantine/card_rollout")
+    )
+    return card_rollout_check(rollout)
 
 
 def card_coverage_refresh_job(spark: SparkSession, root: str) -> DataFrame:

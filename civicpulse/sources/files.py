@@ -7,6 +7,11 @@ that would need a second pass over the files.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -72,6 +77,41 @@ def scan_xml_rows(spark: SparkSession, path: str, row_tag: str, field_tag: str =
     return raw.select((F.map_concat(*parts) if len(parts) > 1 else parts[0]).alias("fields"))
 
 
+def _yaml_records(key: str | None):
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
+        import yaml
+
+        for pdf in batches:
+            out = {"source_file": [], "source_pos": [], "record_json": []}
+            for path, content in zip(pdf["path"], pdf["content"]):
+                doc = yaml.safe_load(bytes(content).decode("utf-8"))
+                items = doc.get(key) if key is not None and isinstance(doc, dict) else doc
+                for pos, item in enumerate(items or []):
+                    out["source_file"].append(path)
+                    out["source_pos"].append(pos)
+                    out["record_json"].append(json.dumps(item, default=str))
+            yield pd.DataFrame(out)
+    return parse
+
+
+def scan_yaml_records(spark: SparkSession, path: str, record_schema: StructType | str, key: str | None = None) -> DataFrame:
+    """Records of YAML files: a top-level list, or the list under ``key``.
+
+    Files are read whole (a YAML document cannot be split), so parallelism
+    comes from many files; each executor parses its files with PyYAML and the
+    records are decoded with the declared schema. ``source_file`` and
+    ``source_pos`` give each record's position for order-sensitive metrics.
+    Unquoted dates are kept as ISO text.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    parsed = files.mapInPandas(_yaml_records(key), "source_file STRING, source_pos BIGINT, record_json STRING")
+    return parsed.select(
+        "source_file", "source_pos", F.from_json("record_json", record_schema, {"mode": "FAILFAST"}).alias("r")
+    ).select("source_file", "source_pos", "r.*")
+
+
 def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | str, items: str | None) -> DataFrame:
     """Flatten landed JSON pages into one row per record.
 
@@ -94,6 +134,10 @@ def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | st
     )
 
 
+# Ship the YAML parser by value so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def positional_cells(df: DataFrame, cells: str, names: list[str]) -> DataFrame:
     """Name array cells by position; a cell past the end of the row is null."""
     return df.withColumns({name: F.get(F.col(cells), i) for i, name in enumerate(names)})

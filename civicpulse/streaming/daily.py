@@ -24,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.functions.dates import date_lit, day_start_instant, epoch_text_day, instant_day
 from civicpulse.plans.community import _is_commit, _is_pr, counted_channels, reply_count, with_record_day
+from civicpulse.operators.joins import broadcast_if_small
 from civicpulse.sources.schemas import schema_of
+from civicpulse.sources.tables import new_run_id
 
 CLOCK_DDL = "event_ts TIMESTAMP"
 DEFAULT_LATENESS = "90 days"
@@ -105,9 +107,15 @@ def chat_activity_stream(
 
     ``channels`` is the batch channel list; its non-archived ids are reduced
     to distinct keys, so the stream-static join never multiplies messages.
+    The ids are written once beside the checkpoint, so micro-batches read a
+    small table instead of re-deriving it, and broadcast when their count is
+    within bounds.
     Days before ``close_before`` are emitted once closed.
     """
     ids = counted_channels(channels).select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
+    staged = f"{checkpoint_dir.rstrip('/')}-channels/run={new_run_id()}"
+    ids.write.parquet(staged)
+    ids = broadcast_if_small(spark.read.parquet(staged))
     messages = spark.readStream.schema(schema_of("chat_records")).parquet(landing_dir).where(F.col("kind") == "message")
     counted = messages.join(ids, "channel_id", "left_semi").withColumn("day", epoch_text_day("ts")).where(
         F.col("day").isNotNull()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicpulse.operators.aggregates import align_metrics, first_seen_count, rescale_to_total
 from civicpulse.operators.ordered import gauge_on_latest_day, keep_first
-from civicpulse.operators.reshape import explode_with_ordinal, flatten_structs, rule_violations, unpivot_columns
+from civicpulse.operators.reshape import decode, explode_with_ordinal, flatten_structs, rule_violations, unpivot_columns
 from civicpulse.operators.types import apply_column_types, infer_column_types
 
 
@@ -115,3 +116,10 @@ def test_column_types_are_decided_per_column(spark):
     assert types == {"a": "boolean", "b": "bigint", "c": "double", "d": "timestamp", "e": "string", "f": "string"}
     row = apply_column_types(df, types).orderBy("b").first()
     assert row["b"] == -3 and row["a"] is False and row["f"] is None
+
+
+def test_strict_decode_fails_on_unlisted_codes(spark):
+    df = spark.createDataFrame([(1,), (None,)], "c INT")
+    assert [r[0] for r in df.select(decode(F.col("c"), {1: "one"}, strict=True)).collect()] == ["one", None]
+    with pytest.raises(Exception):
+        spark.createDataFrame([(7,)], "c INT").select(decode(F.col("c"), {1: "one"}, strict=True)).collect()

@@ -99,3 +99,18 @@ def test_json_export_keeps_nulls(spark):
 
 def test_shared_dir_comes_from_the_session(spark):
     assert shared_dir(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_yaml_records_from_lists_and_keyed_lists(spark):
+    folder = _tmp()
+    with open(os.path.join(folder, "a.yml"), "w") as fh:
+        fh.write("- slug: app\n  publiccode:\n    releaseDate: 2020-01-02\n    usedBy: [c_1, C_1]\n- slug: lib\n")
+    rows = files.scan_yaml_records(
+        spark, folder, "slug STRING, publiccode STRUCT<releaseDate: STRING, usedBy: ARRAY<STRING>>"
+    ).orderBy("source_pos").collect()
+    assert [(r["slug"], r["publiccode"]) for r in rows] == [("app", ("2020-01-02", ["c_1", "C_1"])), ("lib", None)]
+    keyed = _tmp()
+    with open(os.path.join(keyed, "b.yaml"), "w") as fh:
+        fh.write("registrati:\n  - ipa: c_1\n    timestamp: 2020-01-01T10:00:00Z\n  - ipa: c_2\n")
+    regs = files.scan_yaml_records(spark, keyed, "ipa STRING, timestamp STRING", key="registrati").orderBy("source_pos").collect()
+    assert [r["ipa"] for r in regs] == ["c_1", "c_2"] and regs[0]["timestamp"].startswith("2020-01-01")
