@@ -45,6 +45,8 @@ def closing_instant(as_of: str, lateness_days: int) -> _dt.datetime:
 
 
 def _clock_rows(spark: SparkSession, clock_dir: str, columns: dict[str, str]) -> DataFrame:
+    """The clock records as stream rows shaped like the data; the folder is created when missing."""
+    spark.createDataFrame([], CLOCK_DDL).write.mode("append").parquet(clock_dir)
     ticks = spark.readStream.schema(CLOCK_DDL).parquet(clock_dir)
     return ticks.select("event_ts", *[F.lit(None).cast(t).alias(c) for c, t in columns.items()])
 
