@@ -179,6 +179,16 @@ def catalog_category_counts(entries: DataFrame) -> DataFrame:
     )
 
 
+def catalog_vitality_by_category(entries: DataFrame) -> DataFrame:
+    """Per category: entries listing it and their mean vitality (a null or empty chart counts as 0)."""
+    listed = entries.select(
+        "list_pos",
+        F.coalesce(array_mean(F.col("vitalityDataChart")), F.lit(0.0)).alias("_v"),
+        F.explode(F.array_distinct("publiccode.categories")).alias("category"),
+    ).where(F.col("category").isNotNull())
+    return listed.groupBy("category").agg(F.count(F.lit(1)).alias("entries"), F.avg("_v").alias("vitality"))
+
+
 def registration_day(registrations: DataFrame) -> DataFrame:
     """Registrations with their ``day``; a missing timestamp gives 2019-05-01."""
     day = F.when(F.col("timestamp").isNull(), date_lit(ONBOARDING_DEFAULT_DAY)).otherwise(day_of_text("timestamp"))
@@ -266,6 +276,10 @@ def catalog_category_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog_category_counts(read_table(spark, root, "catalogue_entries"))
 
 
+def catalog_vitality_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_vitality_by_category(read_table(spark, root, "catalogue_entries"))
+
+
 def registry_region_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return registry_regions(read_table(spark, root, "pa_registry"))
 

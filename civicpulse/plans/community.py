@@ -318,15 +318,19 @@ def forum_activity(forum: DataFrame, reports: DataFrame) -> DataFrame:
     return align_metrics([record_rows, report_rows], "timestamp", metrics).select(*FORUM_COLUMNS)
 
 
-def forum_activity_unique_posts(forum: DataFrame) -> DataFrame:
-    """Daily post metrics with each post id counted once across overlapping pages."""
-    posts = forum.where(F.col("kind") == "post").groupBy("id").agg(
+def unique_posts(forum: DataFrame) -> DataFrame:
+    """One row per post id across overlapping pages: earliest day, largest reads and like sum."""
+    return forum.where(F.col("kind") == "post").groupBy("id").agg(
         F.min(day_of_text("created_at")).alias("timestamp"),
         F.coalesce(F.max("reads"), F.lit(0)).cast("bigint").alias("reads"),
         F.max(_likes(F.col("actions_summary"))).alias("likes"),
-    )
+    ).where(F.col("timestamp").isNotNull())
+
+
+def forum_activity_unique_posts(forum: DataFrame) -> DataFrame:
+    """Daily post metrics with each post id counted once across overlapping pages."""
     return (
-        posts.where(F.col("timestamp").isNotNull())
+        unique_posts(forum)
         .groupBy("timestamp")
         .agg(
             F.count(F.lit(1)).alias("num_posts"),
@@ -336,6 +340,19 @@ def forum_activity_unique_posts(forum: DataFrame) -> DataFrame:
     )
 
 
+def forum_posts_monthly(forum: DataFrame) -> DataFrame:
+    """Posts, likes and reads per calendar month of the post, each post counted once."""
+    return (
+        unique_posts(forum)
+        .groupBy(F.trunc("timestamp", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("num_posts"),
+            F.sum("likes").cast("bigint").alias("num_likes"),
+            F.sum("reads").cast("bigint").alias("num_reads"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- chat
 
 def counted_channels(chat: DataFrame) -> DataFrame:
@@ -449,6 +466,10 @@ def forum_activity_unique_posts_job(spark: SparkSession, root: str) -> DataFrame
     return forum_activity_unique_posts(read_table(spark, root, "forum_records"))
 
 
+def forum_posts_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    return forum_posts_monthly(read_table(spark, root, "forum_records"))
+
+
 def chat_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_activity(read_table(spark, root, "chat_records"))
 
