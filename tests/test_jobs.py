@@ -1,4 +1,7 @@
-"""Jobs on small built rows with the odd cases of each source, and checks without SQL."""
+"""Jobs on small built rows with the odd cases of each source, and checks without SQL.
+
+The names, codes, places and messages in the rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 
