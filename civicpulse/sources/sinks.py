@@ -56,11 +56,14 @@ def published_row_counts(spark: SparkSession, written: dict[str, str], fmt: str
     return out
 
 
-def write_metrics_csv(df: DataFrame, key: str, path: str) -> None:
+def write_metrics_csv(df: DataFrame, key: str, path: str, append: bool = False) -> None:
     """Export a metric table as CSV: header, key first, rows sorted by key.
 
     Date keys are written as midnight instants (``yyyy-MM-ddT00:00:00Z``).
     Values use standard quoting so text with commas or quotes reads back.
+    With ``append``, the rows are added as new part files beside the
+    existing ones (each part file carries its own header, which readers
+    with ``header`` skip), for incremental runs that add only new days.
     """
     key_col: Column = F.col(key)
     if isinstance(df.schema[key].dataType, DateType):
@@ -69,7 +72,7 @@ def write_metrics_csv(df: DataFrame, key: str, path: str) -> None:
     (
         df.orderBy(F.col(key))
         .select(key_col.alias(key), *others)
-        .write.mode("errorifexists")
+        .write.mode("append" if append else "errorifexists")
         .option("header", True)
         .option("quoteAll", False)
         .option("escape", '"')

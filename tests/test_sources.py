@@ -87,6 +87,9 @@ def test_metrics_csv_round_trip(spark):
     sinks.write_metrics_csv(df, "timestamp", path)
     back = files.scan_csv(spark, path).collect()
     assert [tuple(r) for r in back] == [("2022-01-01T00:00:00Z", "1"), ("2022-01-02T00:00:00Z", "3")]
+    sinks.write_metrics_csv(spark.createDataFrame([(dt.date(2022, 1, 3), 7)], "timestamp DATE, n BIGINT"), "timestamp", path, append=True)
+    back = sorted(tuple(r) for r in files.scan_csv(spark, path).collect())
+    assert back[-1] == ("2022-01-03T00:00:00Z", "7") and len(back) == 3
 
 
 def test_json_export_keeps_nulls(spark):
