@@ -318,3 +318,20 @@ def test_shares_add_up_to_one_hundred(spark, sf_dir):
     shares = issuance.issuance_provider_share_weekly_job(spark, sf_dir).where("week_total > 0")
     sums = shares.groupBy("feed", "data").agg(F.sum("share").alias("s")).collect()
     assert sums and all(math.isclose(r["s"], 100.0, rel_tol=1e-9) for r in sums)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    cases = [
+        (community.code_activity, "code_records"),
+        (catalog.catalog_daily, "catalogue_entries"),
+        (newsletter.newsletter_daily, "newsletter_members"),
+        (migration.migration_state, "migration_records"),
+        (catalog.registry_regions, "pa_registry"),
+    ]
+    for fn, table in cases:
+        df = read_table(spark, sf_dir, table)
+        shuffled = df.repartition(11, F.rand(seed=7))
+        assert rows(fn(df)) == rows(fn(shuffled)), fn.__name__
