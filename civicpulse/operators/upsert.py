@@ -1,0 +1,84 @@
+"""Versioned, partitioned tables that batches are merged into without rewriting everything.
+
+A stored table is split into partitions by a column derived from each
+record's identity (so a record and its re-landed copies always fall in the
+same partition). A merge reads only the partitions the batch touches,
+reduces old and new rows together, and writes those partitions to a new
+version folder. A small manifest (one row per partition) then maps every
+partition to its current folder; untouched partitions keep pointing at the
+folders of earlier versions. Nothing is overwritten or deleted, so a failed
+merge leaves the previous manifest, and the table, as they were.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicpulse.sources.files import list_datasets
+from civicpulse.sources.tables import new_run_id
+
+NO_PARTITION = "__none__"
+MANIFEST_DDL = "part STRING, path STRING"
+
+
+def _part_value(part: Column) -> Column:
+    return F.coalesce(part.cast("string"), F.lit(NO_PARTITION))
+
+
+def latest_manifest(spark: SparkSession, root: str) -> str | None:
+    """The newest manifest version folder of the table at ``root``, or None for a new table."""
+    try:
+        versions = list_datasets(spark, f"{root.rstrip('/')}/manifest", "")
+    except Exception:
+        return None
+    names = sorted(path for stem, path in versions if stem.startswith("v="))
+    return names[-1] if names else None
+
+
+def _manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    path = latest_manifest(spark, root)
+    if path is None:
+        return {}
+    return {r["part"]: r["path"] for r in spark.read.schema(MANIFEST_DDL).parquet(path).collect()}
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of the table at ``root`` (None while nothing has been merged)."""
+    paths = sorted(_manifest(spark, root).values())
+    return spark.read.parquet(*paths) if paths else None
+
+
+def merge_versioned(
+    spark: SparkSession, root: str, batch: DataFrame, part: Column,
+    reduce: Callable[[DataFrame | None, DataFrame], DataFrame], order: tuple[str, ...] = (),
+) -> str:
+    """Merge ``batch`` into the table at ``root``; returns the new manifest folder.
+
+    ``part`` is an expression over columns of both the batch and the
+    reduced rows that depends only on record identity (for example the day
+    written in the record); ``reduce(old_rows, batch)`` combines the
+    stored rows of the touched partitions with the batch. The set of touched
+    partitions and the manifest are small (one value per partition) and are
+    the only things brought to the driver. ``order`` names columns of the
+    reduced rows that spread one partition's rows over several writers.
+    """
+    root = root.rstrip("/")
+    keyed = batch.withColumn("_part", _part_value(part))
+    touched = [r[0] for r in keyed.select("_part").distinct().collect()]
+    manifest = _manifest(spark, root)
+    old_paths = sorted(manifest[p] for p in touched if p in manifest)
+    old = spark.read.parquet(*old_paths) if old_paths else None
+    run = new_run_id()
+    out = f"{root}/data/v={run}"
+    merged = reduce(old, batch).withColumn("_part", _part_value(part))
+    # Range-partition on the partition value first, so each partition's rows are written by a few
+    # tasks as a few files, and a large partition is still split across tasks by the sort key.
+    merged.repartitionByRange("_part", *order).write.partitionBy("_part").parquet(out)
+    manifest.update({p: f"{out}/_part={p}" for p in touched})
+    rows = sorted(manifest.items())
+    manifest_path = f"{root}/manifest/v={run}"
+    spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.parquet(manifest_path)
+    return manifest_path

@@ -18,6 +18,7 @@ from civicpulse.functions.dates import (
 from civicpulse.functions.numeric import int_text
 from civicpulse.operators.aggregates import align_metrics, metric_table
 from civicpulse.operators.ordered import gauge_on_latest_day
+from civicpulse.operators.upsert import merge_versioned, read_versioned
 from civicpulse.sources.sinks import publish_table
 from civicpulse.sources.tables import read_table, shared_dir
 
@@ -266,6 +267,32 @@ def resume_daily_table(spark: SparkSession, stored_path: str, records: DataFrame
     return spark.read.parquet(stored_path)
 
 
+def record_day() -> Column:
+    """The day written in a record (author date for commits), as an expression."""
+    text = F.when(_is_commit(), F.col("commit.author.date")).otherwise(F.col("created_at"))
+    return day_of_text(text)
+
+
+def merge_records_into(spark: SparkSession, stored_root: str, batch: DataFrame) -> str:
+    """Merge a batch of landed records into the stored record table at ``stored_root``.
+
+    The stored table is partitioned by the month of the day written in each
+    record, which is part of its identity, so only the months a batch
+    touches are read and rewritten (see :mod:`civicpulse.operators.upsert`). Returns the new
+    manifest; :func:`read_merged_records` reads the current table.
+    """
+    return merge_versioned(
+        spark, stored_root, batch, F.trunc(record_day(), "month"), merge_records, order=("first_rec_id",)
+    )
+
+
+def read_merged_records(spark: SparkSession, stored_root: str) -> DataFrame:
+    stored = read_versioned(spark, stored_root)
+    if stored is None:
+        raise ValueError(f"no merged records at {stored_root}")
+    return stored.select(*MERGED_COLUMNS)
+
+
 # ---------------------------------------------------------------- forum
 
 def _likes(actions: Column) -> Column:

@@ -156,5 +156,6 @@ def list_datasets(spark: SparkSession, folder: str, suffix: str) -> list[tuple[s
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
         if name.endswith(suffix) and not name.startswith((".", "_")):
-            found.append((name[: -len(suffix)], status.getPath().toString()))
+            stem = name[: -len(suffix)] if suffix else name
+            found.append((stem, status.getPath().toString()))
     return sorted(found)

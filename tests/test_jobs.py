@@ -335,3 +335,30 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         df = read_table(spark, sf_dir, table)
         shuffled = df.repartition(11, F.rand(seed=7))
         assert rows(fn(df)) == rows(fn(shuffled)), fn.__name__
+
+
+def test_versioned_merge_rewrites_only_touched_months(spark, sf_dir):
+    from civicpulse.operators.upsert import latest_manifest
+    from civicpulse.sources.tables import fresh_dir
+
+    records = read_table(spark, sf_dir, "code_records")
+    root = fresh_dir(spark, "test-merge") + "/records"
+    early = records.where(F.col("landed_at") < F.lit(dt.datetime(2021, 1, 1, tzinfo=UTC)))
+    late = records.where(F.col("landed_at") >= F.lit(dt.datetime(2021, 1, 1, tzinfo=UTC)))
+    community.merge_records_into(spark, root, early)
+    before = {r["part"]: r["path"] for r in spark.read.parquet(latest_manifest(spark, root)).collect()}
+    community.merge_records_into(spark, root, late)
+    after = {r["part"]: r["path"] for r in spark.read.parquet(latest_manifest(spark, root)).collect()}
+    late_days = {r[0] for r in late.select(F.trunc(community.record_day(), "month").cast("string")).distinct().collect()}
+    untouched = [p for p in before if p not in late_days and p != "__none__"]
+    assert untouched and all(after[p] == before[p] for p in untouched)
+
+    def key(df):
+        return sorted((r["first_rec_id"], r["landings"]) for r in df.collect())
+
+    merged = community.read_merged_records(spark, root)
+    assert key(merged) == key(community.merge_records(None, records))
+    community.merge_records_into(spark, root, early.limit(50))
+    again = community.read_merged_records(spark, root)
+    assert again.count() == merged.count()
+    assert again.agg(F.sum("landings")).first()[0] == records.count() + 50
