@@ -147,15 +147,22 @@ def list_datasets(spark: SparkSession, folder: str, suffix: str) -> list[tuple[s
     """(stem, path) for each entry of ``folder`` whose name ends with ``suffix``.
 
     An entry may be one file or a folder of part files written by Spark.
-    Only names are listed on the driver; no data passes through it.
+    The listing is a ``binaryFile`` scan that reads paths only (no file
+    contents); only the distinct entry names come back to the driver.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = folder.rstrip("/")
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
+        .select("path")
+    )
+    # The entry is the first path element below the folder, whatever scheme prefix the scan adds.
+    pattern = r"^(.*?\Q" + base.split(":", 1)[-1].lstrip("/") + r"\E)/([^/]+)"
+    entry, prefix = F.regexp_extract("path", pattern, 2), F.regexp_extract("path", pattern, 1)
+    names = files.select(entry.alias("name"), prefix.alias("prefix")).distinct().collect()
     found = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.endswith(suffix) and not name.startswith((".", "_")):
+    for row in names:
+        name = row["name"]
+        if name and name.endswith(suffix) and not name.startswith((".", "_")):
             stem = name[: -len(suffix)] if suffix else name
-            found.append((stem, status.getPath().toString()))
+            found.append((stem, f"{row['prefix']}/{name}"))
     return sorted(found)

@@ -35,14 +35,15 @@ def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         for _ in batches:
             pass
         return
-    best = None
+    best_pos, best = None, None
     for pdf in batches:
-        row = pdf.loc[[pdf["item_pos"].idxmin()]]
-        if best is None or int(row["item_pos"].iloc[0]) < int(best["item_pos"].iloc[0]):
-            best = row
+        positions = pdf["item_pos"].to_numpy()
+        i = int(positions.argmin())
+        if best_pos is None or positions[i] < best_pos:
+            best_pos, best = int(positions[i]), pdf.iloc[i : i + 1]
     if best is None:
         return
-    state.update((int(best["item_pos"].iloc[0]),))
+    state.update((best_pos,))
     yield best[_COLUMNS]
 
 
