@@ -281,6 +281,7 @@ def catalog_vitality_by_category_job(spark: SparkSession, root: str) -> DataFram
 
 
 def registry_region_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The PA code to region dimension, the latest registry row winning per lower-cased code."""
     return registry_regions(read_table(spark, root, "pa_registry"))
 
 
