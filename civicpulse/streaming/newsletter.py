@@ -1,7 +1,9 @@
 """Streaming newsletter sign-ups with the seen addresses kept in checkpointed state.
 
-Members are read from the landing folder as they arrive. Each cleaned
-address is a state key: the first micro-batch that sees it emits the
+Members are read from the landing folder as they arrive. Repeats of an
+address are first reduced inside each input chunk (the earliest row stays),
+so a heavily repeated address is combined before the shuffle. Each cleaned
+address is then a state key: the first micro-batch that sees it emits the
 address's record with the smallest landing position and marks it seen, and
 later batches emit nothing for it. State lives in the checkpoint, so a
 restart never counts an address twice. Emitted first records are appended
@@ -47,6 +49,12 @@ def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield best[_COLUMNS]
 
 
+def _earliest_per_address(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep each address's earliest row within every Arrow chunk (a map-side reduction)."""
+    for pdf in chunks:
+        yield pdf.sort_values("item_pos", kind="stable").drop_duplicates("address", keep="first")
+
+
 def newsletter_first_records_stream(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
     max_files_per_trigger: int | None = None,
@@ -56,7 +64,10 @@ def newsletter_first_records_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     cleaned = clean_members(reader.parquet(landing_dir)).select(*_COLUMNS)
-    firsts = cleaned.groupBy("address").applyInPandasWithState(
+    # Reduce repeats of an address before the shuffle, so a heavily repeated address sends at
+    # most one row per chunk to the task that holds its state.
+    reduced = cleaned.mapInPandas(_earliest_per_address, FIRST_RECORD_DDL)
+    firsts = reduced.groupBy("address").applyInPandasWithState(
         _first_unseen,
         outputStructType=FIRST_RECORD_DDL,
         stateStructType="first_pos BIGINT",
