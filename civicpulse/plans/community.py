@@ -403,17 +403,38 @@ def reply_count(replies: Column) -> Column:
 
 
 def chat_activity(chat: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Daily chat metrics: member gauge on ``as_of``, channels, messages, replies."""
-    members = chat.where(F.col("kind") == "member").agg(F.count(F.lit(1)).alias("num_registered_users")).select(
-        date_lit(as_of).alias("timestamp"), "num_registered_users"
+    """Daily chat metrics: member gauge on ``as_of``, channels, messages, replies.
+
+    Two scans: the non-archived channel ids, and one pass over all records
+    that flags messages of those channels (a left join to distinct ids,
+    which never multiplies records) and emits each record's dated
+    contribution; one aggregate by day sums them.
+    """
+    ids = (
+        counted_channels(chat).select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
+        .withColumn("_counted", F.lit(True))
+    )
+    kind = F.col("kind")
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    counted_message = (kind == "message") & F.coalesce(F.col("_counted"), F.lit(False))
+    counted_channel = (kind == "channel") & ~F.coalesce(F.col("is_archived"), F.lit(False))
+    day = (
+        F.when(kind == "member", date_lit(as_of))
+        .when(counted_channel, epoch_day(F.col("created")))
+        .when(counted_message, epoch_text_day("ts"))
     )
-    channels = counted_channels(chat).select(
-        epoch_day(F.col("created")).alias("timestamp"), F.lit(1).alias("num_channels")
+    rows = chat.join(ids, "channel_id", "left").select(
+        day.alias("timestamp"),
+        F.when(kind == "member", one).otherwise(zero).alias("num_registered_users"),
+        F.when(counted_channel, one).otherwise(zero).alias("num_channels"),
+        F.when(counted_message, one).otherwise(zero).alias("num_messages"),
+        F.when(counted_message, reply_count(F.col("replies"))).otherwise(zero).alias("num_replies"),
     ).where(F.col("timestamp").isNotNull())
-    messages = counted_messages(chat).where(F.col("day").isNotNull()).select(
-        F.col("day").alias("timestamp"), F.lit(1).alias("num_messages"), reply_count(F.col("replies")).alias("num_replies")
+    # The gauge day always has a row, even when no member record landed.
+    as_of_row = chat.sparkSession.range(1).select(
+        date_lit(as_of).alias("timestamp"), *[zero.alias(c) for c in CHAT_COLUMNS[1:]]
     )
-    return align_metrics([members, channels, messages], "timestamp", CHAT_COLUMNS[1:]).select(*CHAT_COLUMNS)
+    return align_metrics([rows, as_of_row], "timestamp", CHAT_COLUMNS[1:]).select(*CHAT_COLUMNS)
 
 
 def chat_channel_activity(chat: DataFrame) -> DataFrame:
