@@ -387,17 +387,6 @@ def counted_channels(chat: DataFrame) -> DataFrame:
     return chat.where((F.col("kind") == "channel") & ~F.coalesce(F.col("is_archived"), F.lit(False)))
 
 
-def counted_messages(chat: DataFrame) -> DataFrame:
-    """Message records of non-archived channels, each once, with their UTC ``day``.
-
-    A left-semi join against the channel ids never multiplies messages, even
-    when a channel is listed twice.
-    """
-    channel_ids = counted_channels(chat).select("channel_id").where(F.col("channel_id").isNotNull())
-    messages = chat.where(F.col("kind") == "message")
-    return messages.join(channel_ids, "channel_id", "left_semi").withColumn("day", epoch_text_day("ts"))
-
-
 def reply_count(replies: Column) -> Column:
     return F.coalesce(F.array_size(replies), F.lit(0)).cast("bigint")
 
@@ -440,21 +429,30 @@ def chat_activity(chat: DataFrame, as_of: str = AS_OF) -> DataFrame:
 def chat_channel_activity(chat: DataFrame) -> DataFrame:
     """Per non-archived channel: creation day, messages, replies and active days.
 
-    Messages are aggregated per channel first (map-side combine of the hot
-    channel), then joined to the one-row-per-channel list.
+    Two scans, as in :func:`chat_activity`: the channel ids, then one pass
+    over all records grouped by channel with conditional aggregates. The
+    hot channel's messages are combined map-side by the partial aggregate.
     """
-    channels = counted_channels(chat).where(F.col("channel_id").isNotNull()).groupBy("channel_id").agg(
-        F.min(epoch_day(F.col("created"))).alias("created")
-    )
-    per_channel = counted_messages(chat).groupBy("channel_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(reply_count(F.col("replies"))).alias("replies"),
-        F.count_distinct("day").alias("active_days"),
+    ids = (
+        counted_channels(chat).select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
+        .withColumn("_counted", F.lit(True))
     )
-    return channels.join(per_channel, "channel_id", "left").select(
-        "channel_id", "created",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("messages", "replies", "active_days")],
+    kind = F.col("kind")
+    counted_message = (kind == "message") & F.coalesce(F.col("_counted"), F.lit(False))
+    counted_channel = (kind == "channel") & ~F.coalesce(F.col("is_archived"), F.lit(False))
+    per = (
+        chat.where(F.col("channel_id").isNotNull() & kind.isin("channel", "message"))
+        .join(ids, "channel_id", "left")
+        .groupBy("channel_id")
+        .agg(
+            F.count_if(counted_channel).alias("_listed"),
+            F.min(F.when(counted_channel, epoch_day(F.col("created")))).alias("created"),
+            F.count_if(counted_message).alias("messages"),
+            F.sum(F.when(counted_message, reply_count(F.col("replies"))).otherwise(0)).cast("bigint").alias("replies"),
+            F.count_distinct(F.when(counted_message, epoch_text_day("ts"))).alias("active_days"),
+        )
     )
+    return per.where(F.col("_listed") > 0).select("channel_id", "created", "messages", "replies", "active_days")
 
 
 # ---------------------------------------------------------------- overview
