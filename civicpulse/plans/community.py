@@ -384,7 +384,9 @@ def forum_posts_monthly(forum: DataFrame) -> DataFrame:
 
 def counted_channels(chat: DataFrame) -> DataFrame:
     """Channel records that are not archived."""
-    return chat.where((F.col("kind") == "channel") & ~F.coalesce(F.col("is_archived"), F.lit(False)))
+    return chat.where(
+        (F.col("kind") == "channel") & (F.col("is_archived").isNull() | (F.col("is_archived") == F.lit(False)))
+    )
 
 
 def reply_count(replies: Column) -> Column:

@@ -32,7 +32,7 @@ INSTALLED = "Installato"
 
 
 def _installed() -> Column:
-    return F.coalesce(F.col("stato_comune") == INSTALLED, F.lit(False))
+    return F.col("stato_comune") == INSTALLED
 
 
 def card_municipalities(rollout: DataFrame) -> DataFrame:
