@@ -208,7 +208,7 @@ def code_contributors_rolling(records: DataFrame, as_of: str = AS_OF, days: int
     )
 
 
-def record_identity(df: DataFrame) -> Column:
+def record_identity() -> Column:
     """Grouping key of a landed record: all its values, the map as a sorted entry list."""
     return F.struct(
         "endpoint", "repo", "login", "created_at", "commit",
@@ -245,7 +245,7 @@ def merge_records(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.struct(*MERGED_COLUMNS[:-1]), F.struct("first_landed_at", "first_rec_id")
     )
     return (
-        rows.groupBy(record_identity(rows).alias("_key"))
+        rows.groupBy(record_identity().alias("_key"))
         .agg(earliest.alias("_first"), F.sum("landings").alias("landings"))
         .select("_first.*", F.col("landings").cast("bigint"))
     )

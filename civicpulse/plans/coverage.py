@@ -108,7 +108,7 @@ def card_installations_monthly(municipalities: DataFrame) -> DataFrame:
     return running_total(monthly, ["regione"], "month", "installed", "cumulative_installed")
 
 
-def card_rollout_rules(rollout: DataFrame) -> list:
+def card_rollout_rules() -> list:
     """The rules that would distort coverage: code, region, population, state, date."""
     bad_dates = [
         F.when(F.col(c).isNotNull() & (F.col(c) != "") & parse_dmy(c).isNull(), F.col(c)) for c in DATE_COLUMNS
@@ -127,7 +127,7 @@ def card_rollout_rules(rollout: DataFrame) -> list:
 
 def card_rollout_check(rollout: DataFrame) -> DataFrame:
     """Municipalities and the rules they break, one row per broken rule."""
-    return rule_violations(rollout, ["codice_istat"], card_rollout_rules(rollout))
+    return rule_violations(rollout, ["codice_istat"], card_rollout_rules())
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -159,7 +159,7 @@ def card_installations_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 def card_rollout_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Rule report over the rollout file; flagged municipalities go to a quarantine table."""
     rollout = _rollout(spark, root)
-    rollout.where(any_rule_broken(card_rollout_rules(rollout))).write.mode("errorifexists").parquet(
+    rollout.where(any_rule_broken(card_rollout_rules())).write.mode("errorifexists").parquet(
         fresh_dir(spark, "quarantine/card_rollout")
     )
     return card_rollout_check(rollout)
