@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -362,3 +363,40 @@ def test_versioned_merge_rewrites_only_touched_months(spark, sf_dir):
     again = community.read_merged_records(spark, root)
     assert again.count() == merged.count()
     assert again.agg(F.sum("landings")).first()[0] == records.count() + 50
+
+
+def test_stated_laws_hold(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root, folder)
+        weekly = read_table(spark, root, "identity_weekly")
+        long = issuance.weekly_provider_issuance(weekly).groupBy("feed").agg(F.sum("count").alias("s"))
+        wide = weekly.groupBy("feed").agg(F.sum(sum(F.coalesce(F.col(p), F.lit(0)) for p in issuance.LISTED_PROVIDERS)).alias("s"))
+        assert sorted(long.collect()) == sorted(wide.collect()), folder
+
+        entries = catalog.dated_entries(read_table(spark, root, "catalogue_entries"))
+        daily = catalog.catalog_daily(read_table(spark, root, "catalogue_entries"))
+        codes = entries.select(F.lower("publiccode.it.riuso.codiceIPA").alias("c")).where("c IS NOT NULL").distinct().count()
+        assert daily.agg(F.sum("num_pas")).first()[0] == codes, folder
+
+        rollout = read_table(spark, root, "card_rollout")
+        assert coverage.card_coverage_by_province(rollout).agg(F.sum("municipalities")).first()[0] == rollout.count()
+
+        regs = read_table(spark, root, "onboarding_registrations")
+        firsts = catalog.onboarding_first_registrations(regs).agg(F.sum("new_pas")).first()[0]
+        assert firsts == catalog.registration_day(regs).where("day IS NOT NULL").select(F.lower("ipa")).distinct().count()
+
+        members = read_table(spark, root, "newsletter_members")
+        nl_daily = newsletter.newsletter_daily(members)
+        total = nl_daily.agg(F.sum("total_subscriber")).first()[0]
+        assert newsletter.newsletter_members_unique(members).count() == total
+        last = newsletter.newsletter_cumulative(nl_daily).orderBy(F.col("timestamp").desc_nulls_last()).first()
+        assert last["cumulative_subscribers"] == total
+
+        records = read_table(spark, root, "code_records")
+        by_repo = community.code_activity_by_repo(records).groupBy("timestamp").agg(F.sum("commits").alias("n")).where("n > 0")
+        per_day = community.code_activity(records).where("num_commits > 0").select("timestamp", F.col("num_commits").alias("n"))
+        assert sorted(by_repo.collect()) == sorted(per_day.collect()), folder
+
+        requests = read_table(spark, root, "identity_requests")
+        valid = requests.where(issuance.is_week_label("NUM_SETTIMANA")).count()
+        assert issuance.issuance_weekly_by_municipality(requests).agg(F.sum("rows")).first()[0] == valid
