@@ -117,3 +117,15 @@ def test_yaml_records_from_lists_and_keyed_lists(spark):
         fh.write("registrati:\n  - ipa: c_1\n    timestamp: 2020-01-01T10:00:00Z\n  - ipa: c_2\n")
     regs = files.scan_yaml_records(spark, keyed, "ipa STRING, timestamp STRING", key="registrati").orderBy("source_pos").collect()
     assert [r["ipa"] for r in regs] == ["c_1", "c_2"] and regs[0]["timestamp"].startswith("2020-01-01")
+
+
+def test_published_tables_follow_the_warehouse_setting(spark):
+    target = _tmp()
+    spark.conf.set("civicpulse.warehouse", target)
+    try:
+        assert shared_dir(spark) == target
+        path = sinks.publish_table(spark.range(3), "test_warehouse_t", f"{shared_dir(spark)}/published")
+        assert path.startswith(target) and spark.table("test_warehouse_t").count() == 3
+    finally:
+        spark.conf.unset("civicpulse.warehouse")
+    assert shared_dir(spark) != target
