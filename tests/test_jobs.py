@@ -10,6 +10,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.plans import catalog, community, coverage, issuance, migration, newsletter, traffic
@@ -400,3 +401,11 @@ def test_stated_laws_hold(spark, data_root):
         requests = read_table(spark, root, "identity_requests")
         valid = requests.where(issuance.is_week_label("NUM_SETTIMANA")).count()
         assert issuance.issuance_weekly_by_municipality(requests).agg(F.sum("rows")).first()[0] == valid
+
+
+def test_strict_details_fail_on_unlisted_codes_and_pass_on_clean_rows(spark, sf_dir):
+    requests = read_table(spark, sf_dir, "identity_requests")
+    clean = requests.where(~issuance.any_rule_broken(issuance.issuance_code_rules()))
+    assert issuance.issuance_details(clean, strict=True).where("FASCIA_ETA_DESC IS NULL").count() == 0
+    with pytest.raises(Exception):
+        issuance.issuance_details(requests.where("FASCIA_ETA = 0 OR FASCIA_ETA > 9"), strict=True).collect()
