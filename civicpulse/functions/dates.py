@@ -26,6 +26,7 @@ def day_of_text(c: Column | str) -> Column:
 
 
 def date_lit(value: str | _dt.date) -> Column:
+    """A date literal from ``yyyy-MM-dd`` text or a date."""
     return F.lit(_dt.date.fromisoformat(value) if isinstance(value, str) else value)
 
 
@@ -93,6 +94,7 @@ def week_label_monday(c: Column | str) -> Column:
 
 
 def is_dmy(c: Column | str) -> Column:
+    """True for day/month/year text with one- or two-digit day and month and a four-digit year."""
     return _col(c).rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
 
 
@@ -126,4 +128,5 @@ def overdue_with_grace(d: Column, as_of: Column) -> Column:
 
 
 def month_start(d: Column) -> Column:
+    """First day of the month of ``d``."""
     return F.trunc(d, "month")

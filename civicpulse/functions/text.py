@@ -24,6 +24,7 @@ def is_blank(c: Column | str) -> Column:
 
 
 def has_uuid_suffix(address: Column | str) -> Column:
+    """True when the address ends with a dot and a lower-case UUID."""
     return F.coalesce(_col(address).rlike(_UUID_SUFFIX), F.lit(False))
 
 

@@ -39,6 +39,7 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
 
 
 def cast_text(c: str, type_name: str):
+    """Column ``c`` cast from text to ``type_name``; empty text becomes null."""
     ref = F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`"))
     if type_name == "boolean":
         return F.lower(ref).try_cast("boolean").alias(c)
@@ -50,4 +51,5 @@ def cast_text(c: str, type_name: str):
 
 
 def apply_column_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast every text column of ``df`` to its decided type."""
     return df.select(*[cast_text(c, types[c]) for c in df.columns])

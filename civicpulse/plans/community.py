@@ -287,6 +287,7 @@ def merge_records_into(spark: SparkSession, stored_root: str, batch: DataFrame)
 
 
 def read_merged_records(spark: SparkSession, stored_root: str) -> DataFrame:
+    """The current rows of the merged record table at ``stored_root``."""
     stored = read_versioned(spark, stored_root)
     if stored is None:
         raise ValueError(f"no merged records at {stored_root}")
@@ -390,6 +391,7 @@ def counted_channels(chat: DataFrame) -> DataFrame:
 
 
 def reply_count(replies: Column) -> Column:
+    """Number of replies of a message; 0 when the list is missing."""
     return F.coalesce(F.array_size(replies), F.lit(0)).cast("bigint")
 
 

@@ -11,6 +11,7 @@ from civicpulse.sources.schemas import TABLE_DDL, schema_of
 
 
 def table_path(root: str, table: str) -> str:
+    """Location of a landed table under ``root``."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
