@@ -49,8 +49,8 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
     words = text.translate(_LOWER).split()
     if not words:
         return 0
-    hashes = np.array(
-        [xxhash.xxh64_intdigest(b" ".join(words[i:i + size]), 42) for i in range(max(1, len(words) - size + 1))], np.uint64)
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(size)))) if len(words) >= size else [b" ".join(words)]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     set_bits = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 65536):
         bits = np.unpackbits(hashes[at:at + 65536].view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
