@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,13 @@ _BUCKETS = 65_537
 _SEARCH, _MERGE, _DONE = "s", "m", "d"
 
 
-def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Token bytes and their ranks from a rank file: base64 text and a number in each line."""
-    lines = spark.read.text(path).collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (line[0].split() for line in lines if line[0].strip())}
+def load_ranks(path: str | None = None) -> dict[bytes, int]:
+    """Token bytes and their ranks from a rank file of the driver: base64 text and a number in each line.
+
+    By default the multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, file.read_text().splitlines())}
 
 
 _ZERO = "\ud7ff"
@@ -158,10 +163,10 @@ def _split_words(texts: pa.Array) -> pa.Array:
     return pa.array([regex.findall(WORD_PATTERN, text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
-def document_tokens_job(spark: SparkSession, root: str, ranks_path: str) -> DataFrame:
+def document_tokens_job(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their token ids and of the text decoded from these."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    tokenizer = BytePairs(load_ranks(spark, ranks_path)).with_frequent_words(docs)
+    tokenizer = BytePairs(load_ranks(ranks_path)).with_frequent_words(docs)
     encoded = tokenizer.encode(docs).drop("text")
     return encoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
