@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.llm.staging import sampled
 from civicpulse.sources.tables import read_table
 
 #: Contractions, then letters, digits or other signs, each with a space before them, then white space.
@@ -106,13 +107,12 @@ class BytePairs:
     def with_frequent_words(self, docs: DataFrame, sample_docs: int = SAMPLE_DOCS, words: int = FREQUENT_WORDS) -> BytePairs:
         """The same vocabulary, with frequent words merged in advance.
 
-        At most ``words`` distinct words are kept, the most frequent of at most
-        ``sample_docs`` documents. They save time and change no result.
+        At most ``words`` distinct words are kept, the most frequent in a random
+        sample of about ``sample_docs`` documents. They save time and change no result.
         """
         split = F.arrow_udf(_split_words, "array<string>")
-        sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("text"), "text").limit(sample_docs)
         counted = (
-            sample.repartition(24).select(F.explode(split("text")).alias("word"))
+            sampled(docs.select("text"), sample_docs).select(F.explode(split("text")).alias("word"))
             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(words)
         )
         found = counted.repartition(24).select("word", F.get(self.merged(F.array("word")), F.lit(0)).alias("ids")).toPandas()
@@ -160,7 +160,7 @@ class BytePairs:
 
 
 def _split_words(texts: pa.Array) -> pa.Array:
-    return pa.array([regex.findall(WORD_PATTERN, text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pa.array([regex.findall(WORD_PATTERN, text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
 def document_tokens_job(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:

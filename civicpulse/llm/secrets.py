@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.llm.staging import sampled
 from civicpulse.sources.tables import read_table
 
 ASSIGN = re.compile(
@@ -75,7 +76,7 @@ def _fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tuple[str, bool]]:
-    """Training strings from at most ``sample_docs`` documents, the ones whose text hash is smallest.
+    """Training strings from a random sample of about ``sample_docs`` documents.
 
     Values that the fixed patterns find are random strings; the other
     documents' words are ordinary identifiers. Each distinct string counts once.
@@ -91,8 +92,7 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tu
             rows.append([{"text": t, "random": r} for t, r in sorted(secrets | words)])
         return pa.array(rows, pa.list_(pa.struct({"text": pa.string(), "random": pa.bool_()})))
 
-    sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("text"), "text").limit(sample_docs)
-    strings = sample.select(F.explode(label("text")).alias("s")).select("s.*").distinct()
+    strings = sampled(docs.select("text"), sample_docs).select(F.explode(label("text")).alias("s")).select("s.*").distinct()
     return sorted((r["text"], r["random"]) for r in strings.collect())
 
 

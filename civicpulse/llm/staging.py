@@ -12,3 +12,9 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, drawn evenly from all partitions; the whole table if it has no more."""
+    count = docs.count()
+    return docs if count <= rows else docs.sample(rows / count, seed=1)
