@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,11 @@ TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WORD = re.compile(r"[A-Za-z_]{4,40}")
 #: Log-likelihood ratio per character from which a token counts as random.
 RANDOM_RATIO = 0.7
+#: Weight, in pairs, of a character's overall frequency in each row of a model.
+BORROWED_PAIRS = 10
 SAMPLE_DOCS = 2000
+#: Drawn strings of letters and digits among the random ones, since fixed patterns find few forms.
+DRAWN_STRINGS = 2000
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _INDEX = np.full(256, len(_ALPHABET), np.int64)
@@ -58,13 +63,16 @@ class SecretModel:
 def train_secret_model(labelled: list[tuple[str, bool]]) -> SecretModel:
     """Train both Markov models on pairs of a string and whether it is random.
 
-    One added count per character pair keeps unseen pairs possible; without any
-    sample of a kind its model is uniform.
+    A character that seldom or never starts a pair borrows from how often the
+    second character occurs at all; without any sample of a kind its model is
+    uniform.
     """
-    counts = np.ones((2, _STATES, _STATES))
+    counts = np.zeros((2, _STATES, _STATES))
     for text, random in labelled:
         states = _states(text)
         np.add.at(counts[int(random)], (states[:-1], states[1:]), 1)
+    overall = counts.sum(axis=1, keepdims=True) + 1
+    counts += BORROWED_PAIRS * overall / overall.sum(axis=2, keepdims=True)
     ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
     return SecretModel(random - ordinary)
 
@@ -78,8 +86,9 @@ def _fixed_spans(text: str) -> list[tuple[int, int, int]]:
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tuple[str, bool]]:
     """Training strings from a random sample of about ``sample_docs`` documents.
 
-    Values that the fixed patterns find are random strings; the other
-    documents' words are ordinary identifiers. Each distinct string counts once.
+    Values that the fixed patterns find are random strings, and so are
+    ``DRAWN_STRINGS`` drawn ones; the other documents' words are ordinary
+    identifiers. Each distinct string counts once.
     """
 
     @F.arrow_udf("array<struct<text:string,random:boolean>>")
@@ -93,7 +102,9 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tu
         return pa.array(rows, pa.list_(pa.struct({"text": pa.string(), "random": pa.bool_()})))
 
     strings = sampled(docs.select("text"), sample_docs).select(F.explode(label("text")).alias("s")).select("s.*").distinct()
-    return sorted((r["text"], r["random"]) for r in strings.collect())
+    draw = Random(1)
+    drawn = [("".join(draw.choices(string.ascii_letters + string.digits, k=32)), True) for _ in range(DRAWN_STRINGS)]
+    return sorted((r["text"], r["random"]) for r in strings.collect()) + drawn
 
 
 def find_secrets(text: str, model: SecretModel) -> list[tuple[int, int, int]]:
