@@ -78,7 +78,7 @@ def rescale_to_total(groups: DataFrame, code: str, value: str, target: DataFrame
     whole = Window.partitionBy()
     with_target = attach_one_row(groups, target)
     scaled = with_target.withColumn("_denom", F.sum(value).over(whole)).withColumn(
-        "_share", F.try_divide((F.col(value) * F.col("target")).cast("double"), F.col("_denom").cast("double"))
+        "_share", F.try_divide(F.col(value).cast("double") * F.col("target").cast("double"), F.col("_denom").cast("double"))
     ).where(F.col(code).isNotNull())
     return (
         scaled.withColumn("_shared", F.sum("_share").over(whole))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from civicpulse.sources.files import list_datasets
@@ -29,10 +30,16 @@ def _part_value(part: Column) -> Column:
 
 
 def latest_manifest(spark: SparkSession, root: str) -> str | None:
-    """The newest manifest version folder of the table at ``root``, or None for a new table."""
+    """The newest manifest version folder of the table at ``root``, or None for a new table.
+
+    Only a missing folder means a new table; any other failure is raised, since
+    going on without the stored rows would lose them.
+    """
     try:
         versions = list_datasets(spark, f"{root.rstrip('/')}/manifest", "")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     names = sorted(path for stem, path in versions if stem.startswith("v="))
     return names[-1] if names else None

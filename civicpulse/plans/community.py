@@ -151,7 +151,7 @@ def code_activity_weekly(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
     )
 
 
-def code_contributors_daily_approx(records: DataFrame, as_of: str = AS_OF, rsd: float = 0.02) -> DataFrame:
+def code_contributors_daily_approx(records: DataFrame, as_of: str = AS_OF, rsd: float = 0.01) -> DataFrame:
     """Per day with a named commit: HyperLogLog++ distinct authors and exact commits."""
     commits = _counted_code(records, as_of).where(_is_commit())
     return (

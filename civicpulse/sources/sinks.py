@@ -26,13 +26,19 @@ def publish_table(df: DataFrame, name: str, target_root: str, fmt: str = "parque
     """Write ``df`` as the new version of table ``name`` and point the catalog at it.
 
     Returns the version folder. The write never touches an existing folder;
-    the catalog swap is a metadata operation.
+    the catalog swap is a metadata operation. When columns or types differ from
+    the version before, the catalog entry is replaced, so readers see the new ones.
     """
     spark = df.sparkSession
     path = f"{target_root.rstrip('/')}/{name}/v={new_run_id()}"
     df.write.format(fmt).mode("errorifexists").save(path)
     ident = _quote_ident(name)
-    if spark.catalog.tableExists(name):
+    fields = [(f.name, f.dataType) for f in spark.read.format(fmt).load(path).schema]
+    known = spark.catalog.tableExists(name)
+    if known and [(f.name, f.dataType) for f in spark.table(ident).schema] != fields:
+        spark.sql(f"DROP TABLE {ident}")  # the table's folders are its own and stay
+        known = False
+    if known:
         spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {ident}")
     else:

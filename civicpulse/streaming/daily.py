@@ -2,16 +2,12 @@
 
 Records are read with ``readStream`` from the folder where pages land. Days
 are one-day event-time windows keyed by the UTC midnight of the record's
-written day; a watermark with an allowed lateness larger than the longest
-landing delay closes a day only after every late record for it has had a
-chance to land, and append mode emits each closed day exactly once to a
-file sink whose commit log (with the checkpoint) makes a restart emit no day
-twice.
-
-The event-time clock only moves with data. At the end of a reporting period
-(``as_of``), :func:`advance_clock` lands one clock record past the period
-plus the lateness, which closes every day before ``as_of`` without counting
-for anything.
+written day. Only the clock closes days: at the end of a reporting period,
+:func:`advance_clock` lands one clock record at the period's end, and every
+day before it is emitted. Records never close a day, however new they are, so
+none is lost for landing late before its period closes. Append mode emits each
+closed day exactly once to a file sink, whose commit log (with the checkpoint)
+makes a restart emit no day twice.
 """
 
 from __future__ import annotations
@@ -22,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicpulse.functions.dates import date_lit, day_start_instant, epoch_text_day, instant_day
+from civicpulse.functions.dates import day_start_instant, epoch_text_day, instant_day
 from civicpulse.plans.community import _is_commit, _is_pr, counted_channels, reply_count, with_record_day
-from civicpulse.operators.joins import broadcast_if_small
 from civicpulse.sources.schemas import schema_of
 from civicpulse.sources.tables import new_run_id
 
 CLOCK_DDL = "event_ts TIMESTAMP"
-DEFAULT_LATENESS = "90 days"
+#: Longer than any span of records, so that their own watermark never closes a day.
+NEVER = "100000 days"
+POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 def advance_clock(spark: SparkSession, clock_dir: str, instant: _dt.datetime) -> None:
@@ -38,10 +35,9 @@ def advance_clock(spark: SparkSession, clock_dir: str, instant: _dt.datetime) ->
     row.coalesce(1).write.mode("append").parquet(clock_dir)
 
 
-def closing_instant(as_of: str, lateness_days: int) -> _dt.datetime:
-    """A clock instant whose watermark closes every day before ``as_of``."""
-    day = _dt.date.fromisoformat(as_of) + _dt.timedelta(days=lateness_days + 1)
-    return _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
+def closing_instant(as_of: str) -> _dt.datetime:
+    """The clock instant that closes every day before ``as_of`` and no other."""
+    return _dt.datetime.fromisoformat(as_of).replace(tzinfo=_dt.timezone.utc)
 
 
 def _clock_rows(spark: SparkSession, clock_dir: str, columns: dict[str, str]) -> DataFrame:
@@ -51,25 +47,40 @@ def _clock_rows(spark: SparkSession, clock_dir: str, columns: dict[str, str]) ->
     return ticks.select("event_ts", *[F.lit(None).cast(t).alias(c) for c, t in columns.items()])
 
 
+def _with_clock(events: DataFrame, clock: DataFrame) -> DataFrame:
+    """Records and clock ticks in one stream, in which only the ticks move the watermark."""
+    return events.withWatermark("event_ts", NEVER).unionByName(clock.withWatermark("event_ts", "0 seconds"))
+
+
+def _start(daily: DataFrame, checkpoint_dir: str, output_dir: str) -> StreamingQuery:
+    """Start the query with the later of the two watermarks, the clock's, in force; the session keeps its setting."""
+    conf = daily.sparkSession.conf
+    before = conf.get(POLICY)
+    conf.set(POLICY, "max")
+    try:
+        return (
+            daily.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
+            .trigger(availableNow=True).start()
+        )
+    finally:
+        conf.set(POLICY, before)
+
+
 def _day_of_window() -> F.Column:
     return instant_day(F.col("window.start")).alias("timestamp")
 
 
 def code_activity_stream(
     spark: SparkSession, landing_dir: str, clock_dir: str, checkpoint_dir: str, output_dir: str,
-    as_of: str = "2023-01-01", lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily code-hosting stream; runs until the landed files are consumed.
-
-    Records dated on or after ``as_of`` are dropped before the watermark so
-    they cannot close any day.
-    """
+    """Start the daily code-hosting stream; runs until the landed files are consumed."""
     reader = spark.readStream.schema(schema_of("code_records"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = with_record_day(reader.parquet(landing_dir)).where(
-        F.col("day").isNotNull() & (F.col("day") < date_lit(as_of))
-        & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
+        F.col("day").isNotNull() & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
     )
     events = records.select(
         day_start_instant(F.col("day")).alias("event_ts"),
@@ -79,8 +90,7 @@ def code_activity_stream(
     )
     clock = _clock_rows(spark, clock_dir, {"endpoint": "string", "author": "string", "is_pr": "boolean"})
     daily = (
-        events.unionByName(clock)
-        .withWatermark("event_ts", lateness)
+        _with_clock(events, clock)
         .groupBy(F.window("event_ts", "1 day"))
         .agg(
             F.count_if(F.col("endpoint") == "repos").alias("num_repos"),
@@ -92,32 +102,25 @@ def code_activity_stream(
         )
         .where((F.col("_records") > 0))
         .select(_day_of_window(), "num_repos", "num_forks", "num_contribs", "num_commits", "num_pr")
-        .where(F.col("timestamp") < date_lit(as_of))
-    )
-    return (
-        daily.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
-        .trigger(availableNow=True).start()
     )
+    return _start(daily, checkpoint_dir, output_dir)
 
 
 def chat_activity_stream(
     spark: SparkSession, landing_dir: str, channels: DataFrame, clock_dir: str, checkpoint_dir: str,
-    output_dir: str, close_before: str, lateness: str = DEFAULT_LATENESS,
+    output_dir: str,
 ) -> StreamingQuery:
     """Start the daily chat stream: landed messages joined to the static channel list.
 
     ``channels`` is the batch channel list; its non-archived ids are reduced
     to distinct keys, so the stream-static join never multiplies messages.
     The ids are written once beside the checkpoint, so micro-batches read a
-    small table instead of re-deriving it, and broadcast when their count is
-    within bounds.
-    Days before ``close_before`` are emitted once closed.
+    small table of known size instead of re-deriving it.
     """
     ids = counted_channels(channels).select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
     staged = f"{checkpoint_dir.rstrip('/')}-channels/run={new_run_id()}"
     ids.write.parquet(staged)
-    ids = broadcast_if_small(spark.read.parquet(staged))
+    ids = spark.read.parquet(staged)
     messages = spark.readStream.schema(schema_of("chat_records")).parquet(landing_dir).where(F.col("kind") == "message")
     counted = messages.join(ids, "channel_id", "left_semi").withColumn("day", epoch_text_day("ts")).where(
         F.col("day").isNotNull()
@@ -129,18 +132,13 @@ def chat_activity_stream(
     )
     clock = _clock_rows(spark, clock_dir, {"message": "bigint", "replies": "bigint"})
     daily = (
-        events.unionByName(clock)
-        .withWatermark("event_ts", lateness)
+        _with_clock(events, clock)
         .groupBy(F.window("event_ts", "1 day"))
         .agg(
             F.coalesce(F.sum("message"), F.lit(0)).cast("bigint").alias("num_messages"),
             F.coalesce(F.sum("replies"), F.lit(0)).cast("bigint").alias("num_replies"),
         )
         .select(_day_of_window(), "num_messages", "num_replies")
-        .where((F.col("timestamp") < date_lit(close_before)) & (F.col("num_messages") > 0))
-    )
-    return (
-        daily.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
-        .trigger(availableNow=True).start()
+        .where(F.col("num_messages") > 0)
     )
+    return _start(daily, checkpoint_dir, output_dir)
