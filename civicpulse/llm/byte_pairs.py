@@ -115,8 +115,8 @@ class BytePairs:
             sampled(docs.select("text"), sample_docs).select(F.explode(split("text")).alias("word"))
             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(words)
         )
-        found = counted.repartition(24).select("word", F.get(self.merged(F.array("word")), F.lit(0)).alias("ids")).toPandas()
-        return BytePairs(self.ranks, dict(zip(found["word"], found["ids"])))
+        found = counted.repartition(24).select("word", F.get(self.merged(F.array("word")), F.lit(0)).alias("ids")).toArrow()
+        return BytePairs(self.ranks, dict(zip(found["word"].to_pylist(), found["ids"].to_pylist())))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``tokens``: the ids of ``text`` as little-endian unsigned 32-bit numbers, as training reads them.

@@ -126,7 +126,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     counts = (
         labelled.select("text", "lang").where("text is not null and lang is not null")
         .mapInArrow(_count_trigrams, "lang string, bucket long, n long")
-        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     )
     languages = sorted(counts["lang"].unique())
     if not languages:

@@ -239,8 +239,13 @@ def near_duplicate_groups(printed: DataFrame, max_bits: int = MAX_BITS) -> DataF
 
 def first_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest ``doc_id``, any one if several share it."""
-    grouped = near_duplicate_groups(with_fingerprints(docs, size), max_bits)
-    return grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"]).select(*docs.columns)
+    numbered = staged(with_fingerprints(docs, size).withColumn("__row", F.monotonically_increasing_id()), "near-duplicate-input")
+    grouped = staged(near_duplicate_groups(numbered.select("__row", "doc_id", "fingerprint"), max_bits), "grouped-rows")
+    firsts = staged(
+        grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("__row").alias("__first")),
+        "first-rows")
+    dropped = grouped.join(firsts, "component").where("__row <> __first").select("__row")
+    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def document_copies_job(spark: SparkSession, root: str) -> DataFrame:
