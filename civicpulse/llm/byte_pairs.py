@@ -2,8 +2,8 @@
 
 A text is split into words, and each word's bytes are merged pair by pair, the
 pair of lowest rank first. The merges are a fold in the plan: a word is an
-array of token ids, held as a string with one character per id so that Spark's
-string functions can search and replace pairs, and the ranks are a literal map.
+array of byte ids at first, and the ranks are a literal map. Finished words are
+strings with one character per id.
 
 Most words of a corpus are among its frequent ones. The distinct frequent words
 are folded once and handed to the executors, which look them up while they
@@ -16,8 +16,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SAMPLE_DOCS = 20_000
 FREQUENT_WORDS = 300_000
 
+#: A prime above all ids, so that pairs in one bucket differ in their right part.
 _BUCKETS = 65_537
-_SEARCH, _MERGE, _DONE = "s", "m", "d"
+#: No token and no rank; ids are smaller.
+_NONE = 0xFFFF
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -62,47 +66,82 @@ class BytePairs:
     ranks: dict[bytes, int]
     frequent: dict[str, str] = field(default_factory=dict)
 
-    def merged(self, words: Column) -> Column:
-        """Each word of an array as its token ids: its bytes, merged while any pair of neighbours has a rank.
+    def _rank_map(self) -> Column:
+        """The ranks of all mergeable pairs as a literal.
 
-        The fold's state is a letter and the word so far. Steps that search
-        put the best pair, as merged token and its two parts, before the word;
-        steps that merge replace it. Merged tokens rank after their parts, so
-        all places of the best pair can be merged in one step.
+        Pairs are dealt into buckets, and each bucket has an offset at which its
+        pairs collide with no others: (left, right) stands in ``pairs`` at
+        ``offsets[bucket] + right``, as a number of its rank and both parts.
+        ``chars`` has each id as a character.
         """
-        pairs: list[list[str | None]] = [[None] for _ in range(_BUCKETS)]  # a part's entry follows it; no part finds null
+        buckets: dict[int, list[tuple[int, int, int]]] = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    parts = _char(left) + _char(right)
-                    pairs[(ord(parts[0]) * 31 + ord(parts[1])) % _BUCKETS] += [parts, _char(rank) + parts]
-        rank_map = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
-        every_byte, byte_ids = "".join(map(chr, range(256))), "".join(_char(self.ranks[bytes([b])]) for b in range(256))
-
-        def fold(word: Column, ranked: Column) -> Column:
-            rest = lambda state, start: F.substring(state, start, 1 << 30)
-
-            def rank_at(state: Column, i: Column) -> Column:
-                first, second = F.substring(state, i, F.lit(1)), F.substring(state, i + 1, F.lit(1))
-                bucket = F.get(ranked, (F.ascii(first) * 31 + F.ascii(second)) % _BUCKETS)
-                return F.get(bucket, F.array_position(bucket, F.substring(state, i, F.lit(2))).cast("int"))
-
-            def step(state: Column, _: Column) -> Column:
-                best = F.array_min(F.transform(F.sequence(F.lit(2), F.length(state) - 1), lambda i: rank_at(state, i)))
-                searched = F.coalesce(F.concat(F.lit(_MERGE), best, rest(state, 2)), F.concat(F.lit(_DONE), rest(state, 2)))
-                replaced = F.replace(rest(state, 5), F.substring(state, 3, 2), F.substring(state, 2, 1))
-                return (
-                    F.when(F.startswith(state, F.lit(_DONE)), state)
-                    .when(F.startswith(state, F.lit(_MERGE)), F.concat(F.lit(_SEARCH), replaced))
-                    .when(F.length(state) > 2, searched)
-                    .otherwise(F.concat(F.lit(_DONE), rest(state, 2))))
-
-            one_char_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
-            start = F.concat(F.lit(_SEARCH), F.translate(one_char_per_byte, every_byte, byte_ids))
-            return F.aggregate(F.sequence(F.lit(1), 2 * F.octet_length(word)), start, step, lambda state: rest(state, 2))
-
-        return F.get(F.transform(F.array(rank_map), lambda ranked: F.transform(words, lambda word: fold(word, ranked))), F.lit(0))
+                    buckets.setdefault((left * 31 + right) % _BUCKETS, []).append((left, right, rank))
+        slots = 3 * sum(map(len, buckets.values())) // 2 + 1
+        offsets, pairs = [0] * _BUCKETS, [-1] * (slots + _NONE + 1)
+        draw = Random(1)
+        for bucket, found in sorted(buckets.items(), key=lambda b: -len(b[1])):
+            offset = 0
+            while any(pairs[offset + right] >= 0 for _, right, _ in found):
+                offset = draw.randrange(slots)
+            offsets[bucket] = offset
+            for left, right, rank in found:
+                pairs[offset + right] = rank << 32 | left << 16 | right
+        chars = [_char(i) for i in range(max(self.ranks.values()) + 1)]
+        literal = json.dumps({"offsets": offsets, "pairs": pairs, "chars": chars})
+        return F.from_json(F.lit(literal), "offsets array<int>, pairs array<long>, chars array<string>")
+
+    def merged(self, words: Column) -> Column:
+        """Each word of an array, given as the ids of its bytes, merged while any pair of neighbours has a rank.
+
+        The fold's state has a number for each pair of neighbours: its rank,
+        then its left and its right part, so that the smallest number is the
+        pair to merge next. A merge changes only the pairs beside it. The
+        state's ends are pairs with nothing, which have no rank.
+        """
+        def let(value: Column, body: Callable[[Column], Column]) -> Column:
+            return F.get(F.transform(F.array(value), body), F.lit(0))
+
+        def fold(word: Column, known: Column) -> Column:
+            def pair(left: Column, right: Column) -> Column:
+                parts = F.shiftleft(left.cast("long"), 16) + right
+                slot = F.get(known["offsets"], (left * 31 + right) % _BUCKETS) + right
+                found = F.get(known["pairs"], slot)
+                return F.when(found.bitwiseAND((1 << 32) - 1) == parts, found).otherwise(parts + (_NONE << 32))
+
+            left_part = lambda found: F.shiftright(found, 16).bitwiseAND(_NONE).cast("int")
+            right_part = lambda found: found.bitwiseAND(_NONE).cast("int")
+
+            def merge(pairs: Column, best: Column) -> Column:
+                token = F.shiftright(best, 32).cast("int")
+                return let(F.array_position(pairs, best).cast("int"), lambda i: F.concat(
+                    F.slice(pairs, 1, i - 2),
+                    F.array(pair(left_part(F.get(pairs, i - 2)), token), pair(token, right_part(F.get(pairs, i)))),
+                    F.slice(pairs, i + 2, F.size(pairs))))
+
+            nothing = F.lit(_NONE)
+            start = F.concat(
+                F.array(pair(nothing, F.get(word, F.lit(0)))),
+                F.transform(word, lambda byte, i: pair(byte, F.coalesce(F.get(word, i + 1), nothing))))
+            step = lambda pairs, _: let(F.array_min(pairs), lambda best: F.when(best >= _NONE << 32, pairs).otherwise(merge(pairs, best)))
+            ids = lambda pairs: F.transform(F.slice(pairs, 2, F.size(pairs)), lambda found: F.get(known["chars"], left_part(found)))
+            return F.aggregate(word, start, step, lambda pairs: F.array_join(ids(pairs), ""))
+
+        return let(self._rank_map(), lambda known: F.transform(words, lambda word: fold(word, known)))
+
+    def _spell(self) -> Callable[[list[str]], pa.Array]:
+        """A function that gives the token ids of each word's bytes."""
+        ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+
+        def spell(words: list[str]) -> pa.Array:
+            encoded = [word.encode() for word in words]
+            ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[np.frombuffer(b"".join(encoded), np.uint8)]))
+
+        return spell
 
     def with_frequent_words(self, docs: DataFrame, sample_docs: int = SAMPLE_DOCS, words: int = FREQUENT_WORDS) -> BytePairs:
         """The same vocabulary, with frequent words merged in advance.
@@ -115,7 +154,10 @@ class BytePairs:
             sampled(docs.select("text"), sample_docs).select(F.explode(split("text")).alias("word"))
             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(words)
         )
-        found = counted.repartition(24).select("word", F.get(self.merged(F.array("word")), F.lit(0)).alias("ids")).toArrow()
+        spell = self._spell()
+        byte_ids = F.arrow_udf(lambda words: spell(words.to_pylist()), "array<int>")
+        spelled = counted.repartition(24).select("word", byte_ids("word").alias("bytes"))
+        found = spelled.select("word", F.get(self.merged(F.array("bytes")), F.lit(0)).alias("ids")).toArrow()
         return BytePairs(self.ranks, dict(zip(found["word"].to_pylist(), found["ids"].to_pylist())))
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -123,25 +165,27 @@ class BytePairs:
 
         No special tokens are added or recognised. A null or empty text has no tokens.
         """
-        known = self.frequent
+        known, spell = self.frequent, self._spell()
 
         def look_up(texts: pa.Array) -> pa.Array:
-            rows = []
+            rows, spelled, ends = [], [], [0]
             for text in texts.to_pylist():
-                merged, others, at = [], [], 0
+                merged, at = [], 0
                 found = regex.findall(WORD_PATTERN, text or "")
                 ids = list(map(known.get, found))
                 if None in ids:
                     for i, token in enumerate(ids):
                         if token is None:
                             merged.append("".join(ids[at:i]))
-                            others.append(found[i])
+                            spelled.append(found[i])
                             at = i + 1
-                rows.append({"merged": [*merged, "".join(ids[at:])], "others": others})
-            return pa.array(rows, pa.struct({"merged": pa.list_(pa.string()), "others": pa.list_(pa.string())}))
+                rows.append([*merged, "".join(ids[at:])])
+                ends.append(len(spelled))
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spell(spelled))
+            return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.string())), others], ["merged", "others"])
 
         kept = [c for c in docs.columns if c.lower() != "tokens"]
-        looked_up = F.arrow_udf(look_up, "merged array<string>, others array<string>").asNondeterministic()
+        looked_up = F.arrow_udf(look_up, "merged array<string>, others array<array<int>>").asNondeterministic()
         split = docs.select(*kept, looked_up("text").alias("__words"))
         in_order = F.zip_with("__words.merged", self.merged(F.col("__words.others")), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
         characters = F.replace(F.array_join(in_order, ""), F.lit(_ZERO), F.lit("\0"))
