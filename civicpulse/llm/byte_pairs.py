@@ -51,14 +51,6 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, file.read_text().splitlines())}
 
 
-_ZERO = "\ud7ff"
-
-
-def _char(token: int) -> str:
-    """A token id as the character of that number; 0 has a stand-in, since string functions give it a meaning."""
-    return chr(token) if token else _ZERO
-
-
 @dataclass(frozen=True)
 class BytePairs:
     """A vocabulary: the bytes of each token id, and ids as characters for words already merged."""
@@ -72,7 +64,6 @@ class BytePairs:
         Pairs are dealt into buckets, and each bucket has an offset at which its
         pairs collide with no others: (left, right) stands in ``pairs`` at
         ``offsets[bucket] + right``, as a number of its rank and both parts.
-        ``chars`` has each id as a character.
         """
         buckets: dict[int, list[tuple[int, int, int]]] = {}
         for token, rank in self.ranks.items():
@@ -90,9 +81,8 @@ class BytePairs:
             offsets[bucket] = offset
             for left, right, rank in found:
                 pairs[offset + right] = rank << 32 | left << 16 | right
-        chars = [_char(i) for i in range(max(self.ranks.values()) + 1)]
-        literal = json.dumps({"offsets": offsets, "pairs": pairs, "chars": chars})
-        return F.from_json(F.lit(literal), "offsets array<int>, pairs array<long>, chars array<string>")
+        literal = json.dumps({"offsets": offsets, "pairs": pairs})
+        return F.from_json(F.lit(literal), "offsets array<int>, pairs array<long>")
 
     def merged(self, words: Column) -> Column:
         """Each word of an array, given as the ids of its bytes, merged while any pair of neighbours has a rank.
@@ -127,8 +117,10 @@ class BytePairs:
                 F.array(pair(nothing, F.get(word, F.lit(0)))),
                 F.transform(word, lambda byte, i: pair(byte, F.coalesce(F.get(word, i + 1), nothing))))
             step = lambda pairs, _: let(F.array_min(pairs), lambda best: F.when(best >= _NONE << 32, pairs).otherwise(merge(pairs, best)))
-            ids = lambda pairs: F.transform(F.slice(pairs, 2, F.size(pairs)), lambda found: F.get(known["chars"], left_part(found)))
-            return F.aggregate(word, start, step, lambda pairs: F.array_join(ids(pairs), ""))
+            # Four hexadecimal digits for each id are one character of UTF-16.
+            digits = lambda found: F.substring(F.hex(left_part(found) + _NONE + 1), 2, 4)
+            ids = lambda pairs: F.array_join(F.transform(F.slice(pairs, 2, F.size(pairs)), digits), "")
+            return F.aggregate(word, start, step, lambda pairs: F.decode(F.unhex(ids(pairs)), "UTF-16BE"))
 
         return let(self._rank_map(), lambda known: F.transform(words, lambda word: fold(word, known)))
 
@@ -188,7 +180,7 @@ class BytePairs:
         looked_up = F.arrow_udf(look_up, "merged array<string>, others array<array<int>>").asNondeterministic()
         split = docs.select(*kept, looked_up("text").alias("__words"))
         in_order = F.zip_with("__words.merged", self.merged(F.col("__words.others")), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-        characters = F.replace(F.array_join(in_order, ""), F.lit(_ZERO), F.lit("\0"))
+        characters = F.array_join(in_order, "")
         # An id fills two bytes of UTF-16; a zero after each makes it four.
         four_bytes = F.encode(F.regexp_replace(characters, "(?s).", "$0\0"), "UTF-16LE")
         return split.select(*kept, four_bytes.alias("tokens"))
