@@ -262,7 +262,7 @@ def resume_daily_table(spark: SparkSession, stored_path: str, records: DataFrame
     mark = spark.read.parquet(stored_path).agg(F.max("timestamp")).first()[0]
     if mark is None:
         raise ValueError(f"stored daily table at {stored_path} is empty; run a full refresh first")
-    fresh = code_activity(records, as_of).where(F.col("timestamp") > F.lit(mark))
+    fresh = _daily_with_gauge(records, _counted_predicate(as_of) & (F.col("day") > F.lit(mark))).where("timestamp is not null")
     fresh.write.mode("append").parquet(stored_path)
     return spark.read.parquet(stored_path)
 
