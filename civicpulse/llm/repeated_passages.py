@@ -1,13 +1,14 @@
 """Substring dedup by sliding spans of sentences.
 
-Every run of consecutive sentences is hashed, and hashes are joined over the
-whole corpus. Sentences covered by a span that an earlier text already has are
+The shortest long enough runs of sentences from and up to each sentence are
+hashed, and hashes are joined over the whole corpus. Sentences covered by a span that an earlier text already has are
 removed, so each repeated passage stays once, where it comes first.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -38,19 +39,31 @@ def sentences(text: str) -> list[tuple[int, int, str]]:
 
 
 def spans(text: str) -> list[tuple[int, int, int]]:
-    """Hash, first sentence and number of sentences of the shortest long enough span from each sentence on."""
+    """Hash, first sentence and number of sentences of the shortest long enough spans from and up to each sentence.
+
+    Together they cover every sentence of a passage that is long enough, and
+    they depend on nothing outside it.
+    """
     parts = [s[2] for s in sentences(text)]
-    lengths = [p.count(" ") + 1 if p else 0 for p in parts]
-    found, end, held = [], 0, 0
+    before = [0, *accumulate(p.count(" ") + 1 if p else 0 for p in parts)]
+    long_enough = lambda start, end: end - start >= SPAN_SENTENCES and before[end] - before[start] >= SPAN_WORDS
+    places, end = set(), 0
     for start in range(len(parts)):
-        while end < len(parts) and (end - start < SPAN_SENTENCES or held < SPAN_WORDS):
-            held += lengths[end]
+        while end < len(parts) and not long_enough(start, end):
             end += 1
-        if end - start < SPAN_SENTENCES or held < SPAN_WORDS:
+        if not long_enough(start, end):
             break
+        places.add((start, end))
+    start = 0
+    for end in range(1, len(parts) + 1):
+        while long_enough(start + 1, end):
+            start += 1
+        if long_enough(start, end):
+            places.add((start, end))
+    found = []
+    for start, end in sorted(places):
         code = xxhash.xxh64_intdigest(" ".join(parts[start:end]))
         found.append((code - (1 << 64) if code >> 63 else code, start, end - start))
-        held -= lengths[start]
     return found
 
 
@@ -104,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     later = hashed.join(shared, "span").where("__row > first_row").select("__row", "at", "size")
     repeated = (
         later.unionByName(hashed.where("again").select("__row", "at", "size"))
-        .groupBy("__row").agg(F.collect_set(F.struct("at", "size")).alias("__places"))  # no more than the text's sentences
+        .groupBy("__row").agg(F.collect_set(F.struct("at", "size")).alias("__places"))  # at most two for each of the text's sentences
     )
     clean = F.arrow_udf(_without, "text string, removed array<struct<start:int,end:int>>").asNondeterministic()
     cleaned = numbered.join(repeated, "__row", "left").withColumn("__clean", clean("text", "__places"))

@@ -194,6 +194,14 @@ def test_repeated_passages_stay_once(spark):
     assert found.count() == 7
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    passage = "The river rose in the night and nobody had seen such water before. By morning the lower town was gone, and boats lay on the roofs. It rained on."
+    texts = [f"First one. {passage} A new end.", f"Another start. {passage} Different close.", passage]
+    found = repeated_passages.remove_repeated_passages(docs(spark, *texts).coalesce(1).orderBy("doc_id"))
+    rows = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert [rows[i] for i in range(3)] == [texts[0], "Another start. Different close.", ""]
+
+
 def test_pipeline_over_small_tables(spark, data_root):
     import corpus_pipeline
 
