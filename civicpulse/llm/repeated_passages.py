@@ -8,6 +8,7 @@ removed, so each repeated passage stays once, where it comes first.
 from __future__ import annotations
 
 import re
+import unicodedata
 from itertools import accumulate
 
 import pyarrow as pa
@@ -22,17 +23,69 @@ from civicpulse.sources.tables import read_table
 SPAN_SENTENCES = 2
 SPAN_WORDS = 20
 
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+\s*|\n\s*|$)")
-WORD = re.compile(r"\w+")
+#: A sentence of more words is cut into pieces; each ``CUT_WORDS`` words in a row have at least one cut.
+SENTENCE_WORDS = 50
+CUT_WORDS = 15
+
+#: Full stops, exclamation and question marks of all scripts, Devanagari, Arabic, Chinese and Ethiopic ones among them.
+_ENDS = ".!?\u0589\u061d-\u061f\u06d4\u0700-\u0702\u0964\u0965\u1362\u1367\u1368\u104a\u104b\u17d4\u17d5\u203c\u203d\u2047-\u2049\u3002\ufe52\ufe56\ufe57\uff01\uff0e\uff1f\uff61"
+#: Letters of scripts without spaces between words: each is compared as a word, but two of the first or four of the second count as one.
+_SHORT_WORDS = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Chinese, Japanese
+_LONG_WORDS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"  # Thai, Lao, Burmese, Khmer
+#: Vowel signs and other marks, which are parts of words in Hindi, Arabic and many more scripts.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0xfe30)) if unicodedata.category(c) in ("Mn", "Mc"))
+
+SENTENCE = re.compile(rf"[^{_ENDS}\n]*(?:[{_ENDS}]+\s*|\n\s*|$)")
+WORD = re.compile(rf"[{_SHORT_WORDS}{_LONG_WORDS}][{_MARKS}]*|(?:[^\W{_SHORT_WORDS}{_LONG_WORDS}]+|[{_MARKS}]+)+")
+#: Finds the same words faster in texts without any such letter or mark.
+PLAIN_WORD, NOT_PLAIN = re.compile(r"\w+"), re.compile(rf"[{_SHORT_WORDS}{_LONG_WORDS}{_MARKS}\u0130]")  # lower case of the last has a mark
+SHORT_WORD, LONG_WORD = (re.compile(rf"(?<!\S)[{letters}]") for letters in (_SHORT_WORDS, _LONG_WORDS))
+
+
+def _length(words: str) -> float:
+    """How many words a sentence counts as."""
+    count = words.count(" ") + 1 if words else 0
+    return count if words.isascii() or not NOT_PLAIN.search(words) else count - len(SHORT_WORD.findall(words)) / 2 - len(LONG_WORD.findall(words)) * 3 / 4
+
+
+def _cuts(words: list[str]) -> list[int]:
+    """Words after which an overlong sentence is cut: those with the smallest hash of any ``CUT_WORDS`` words in a row.
+
+    A cut depends on no word farther away than that, so equal passages are cut
+    alike inside whatever stands around them.
+    """
+    codes = [xxhash.xxh64_intdigest(w) for w in words]
+    found, least = [], 0
+    for end, code in enumerate(codes):
+        start = end - CUT_WORDS + 1
+        if least < start:
+            least = min(range(end, start - 1, -1), key=codes.__getitem__)
+        elif code <= codes[least]:
+            least = end
+        if start >= 0 and found[-1:] != [least]:
+            found.append(least)
+    return [i for i in found if i < len(words) - 1]
 
 
 def sentences(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and normalised words of each sentence; text between words belongs to the sentence before."""
+    """Start, end and normalised words of each sentence, or of each piece of an overlong one.
+
+    Text between words belongs to the sentence before.
+    """
     found: list[tuple[int, int, str]] = []
+    word = PLAIN_WORD if text.isascii() or not NOT_PLAIN.search(text) else WORD
     for m in SENTENCE.finditer(text):
-        words = " ".join(WORD.findall(m[0].lower()))
-        if words or not found:
-            found.append((m.start(), m.end(), words))
+        words = word.findall(m[0].lower())
+        if len(words) > SENTENCE_WORDS:
+            matches = list(word.finditer(text, m.start(), m.end()))
+            words, places = [w[0].lower() for w in matches], [w.start() for w in matches]
+            first, start = 0, m.start()
+            for last in [*_cuts(words), len(words) - 1]:
+                end = places[last + 1] if last + 1 < len(words) else m.end()
+                found.append((start, end, " ".join(words[first:last + 1])))
+                first, start = last + 1, end
+        elif words or not found:
+            found.append((m.start(), m.end(), " ".join(words)))
         else:
             found[-1] = (found[-1][0], m.end(), found[-1][2])
     return found
@@ -45,20 +98,20 @@ def spans(text: str) -> list[tuple[int, int, int]]:
     they depend on nothing outside it.
     """
     parts = [s[2] for s in sentences(text)]
-    before = [0, *accumulate(p.count(" ") + 1 if p else 0 for p in parts)]
-    long_enough = lambda start, end: end - start >= SPAN_SENTENCES and before[end] - before[start] >= SPAN_WORDS
+    before = [0, *accumulate(map(_length, parts))]
     places, end = set(), 0
     for start in range(len(parts)):
-        while end < len(parts) and not long_enough(start, end):
+        end = max(end, start + SPAN_SENTENCES)
+        while end <= len(parts) and before[end] - before[start] < SPAN_WORDS:
             end += 1
-        if not long_enough(start, end):
+        if end > len(parts):
             break
         places.add((start, end))
     start = 0
-    for end in range(1, len(parts) + 1):
-        while long_enough(start + 1, end):
+    for end in range(SPAN_SENTENCES, len(parts) + 1):
+        while start < end - SPAN_SENTENCES and before[end] - before[start + 1] >= SPAN_WORDS:
             start += 1
-        if long_enough(start, end):
+        if before[end] - before[start] >= SPAN_WORDS:
             places.add((start, end))
     found = []
     for start, end in sorted(places):

@@ -202,6 +202,18 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
     assert [rows[i] for i in range(3)] == [texts[0], "Another start. Different close.", ""]
 
 
+def test_repeated_passages_without_full_stops(spark):
+    rng = random.Random(9)
+    listed = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    passage, chinese = listed(60), "昨夜大雨不停河水一直上涨。镇上的人从来没有见过这么大的水。天亮的时候低处的房子都不见了。"
+    texts = [f"{listed(70)} {passage} {listed(80)}", f"{listed(90)} {passage} {listed(75)}", passage, f"开始。{chinese}", f"另一个开头。{chinese}"]
+    found = repeated_passages.remove_repeated_passages(docs(spark, *texts).coalesce(1).orderBy("doc_id"))
+    rows = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert rows[0] == texts[0] and rows[3] == texts[3] and rows[4] == "另一个开头。"
+    assert 165 <= len(rows[1].split()) <= 165 + 2 * repeated_passages.CUT_WORDS and len(rows[2].split()) <= 2 * repeated_passages.CUT_WORDS
+    assert repeated_passages.sentences("क्या हुआ। कुछ नहीं।") == [(0, 10, "क्या हुआ"), (10, 19, "कुछ नहीं")]
+
+
 def test_pipeline_over_small_tables(spark, data_root):
     import corpus_pipeline
 
