@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ GAZETTEER = (
 CUES = r"(?i)\b(?:phone|tel|fax|mobile|cell|call|contact|ssn|social\x20security|passport|account|name|dear|signed|patient)\b"
 CONTEXT_CHARS = 40
 LABELERS = ("strict", "listed", "cued")
+#: Pull of the classifier's weights towards 0, in spans, and a bound for its Newton steps, of which it takes a dozen or so.
+PULL, MAX_STEPS = 1e-3, 200
 
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
@@ -145,26 +148,46 @@ def estimate_posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50)
     return posterior
 
 
-def fit_span_classifier(docs: DataFrame, steps: int = 500) -> SpanClassifier:
-    """Fit the classifier on all proposed spans of ``docs``; without any, it follows no labeler."""
-    spans = _with_spans(docs).select(F.explode("__proposed").alias("s"))
-    counted = spans.select(F.col("s.kind").alias("kind"), *[v.alias(n) for n, v in zip(LABELERS, votes(F.col("s")))])
-    rows = [(r["kind"], tuple(r[n] for n in LABELERS), r["count"]) for r in counted.groupBy("kind", *LABELERS).count().collect()]
+def fit_votes(rows: list[tuple[str, tuple[int, ...], int]]) -> SpanClassifier:
+    """Fit the classifier to the posteriors of kinds of spans, vote patterns and their counts.
+
+    Newton steps run until the weights stand still, so a rare pattern counts
+    however many other spans there are. A very weak pull towards 0 keeps weights
+    finite where a labeler's votes decide alone.
+    """
+    if not rows:
+        return SpanClassifier((0.0,) * len(LABELERS), {})
     patterns: dict[tuple[int, ...], int] = {}
     for _, pattern, n in rows:
         patterns[pattern] = patterns.get(pattern, 0) + n
-    posterior, total = estimate_posteriors(patterns), max(1, sum(patterns.values()))
-    weights, bias = [0.0] * len(LABELERS), {kind: -1.0 for kind, _, _ in rows}
-    for _ in range(steps):
-        for_weights, for_bias = [0.0] * len(LABELERS), dict.fromkeys(bias, 0.0)
-        for kind, pattern, n in rows:
-            guess = 1 / (1 + math.exp(-bias[kind] - sum(w * v for w, v in zip(weights, pattern))))
-            error = (posterior[pattern] - guess) * n / total
-            for_bias[kind] += error
-            for_weights = [g + error * v for g, v in zip(for_weights, pattern)]
-        weights = [w + 2 * g for w, g in zip(weights, for_weights)]
-        bias = {k: b + 2 * for_bias[k] for k, b in bias.items()}
-    return SpanClassifier(tuple(weights), bias)
+    posterior = estimate_posteriors(patterns)
+    kinds = sorted({kind for kind, _, _ in rows})
+    given = np.array([[*pattern, *(kind == k for k in kinds)] for kind, pattern, _ in rows], float)
+    counts, wanted = np.array([n for _, _, n in rows], float), np.array([posterior[p] for _, p, _ in rows])
+
+    def loss(at: np.ndarray) -> float:
+        total = given @ at
+        return float(counts @ (np.logaddexp(0, total) - wanted * total) + PULL / 2 * at @ at)
+
+    found = np.zeros(given.shape[1])
+    for _ in range(MAX_STEPS):
+        guess = 1 / (1 + np.exp(-given @ found))
+        slope = given.T @ (counts * (guess - wanted)) + PULL * found
+        step = np.linalg.solve((given.T * (counts * guess * (1 - guess))) @ given + PULL * np.eye(len(found)), slope)
+        size = 1.0
+        while size > 1e-6 and loss(found - size * step) > loss(found):
+            size /= 2
+        found = found - size * step
+        if np.abs(size * step).max() < 1e-6:
+            break
+    return SpanClassifier(tuple(found[:len(LABELERS)].tolist()), dict(zip(kinds, found[len(LABELERS):].tolist())))
+
+
+def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
+    """Fit the classifier on all proposed spans of ``docs``; without any, it follows no labeler."""
+    spans = _with_spans(docs).select(F.explode("__proposed").alias("s"))
+    counted = spans.select(F.col("s.kind").alias("kind"), *[v.alias(n) for n, v in zip(LABELERS, votes(F.col("s")))])
+    return fit_votes([(r["kind"], tuple(r[n] for n in LABELERS), r["count"]) for r in counted.groupBy("kind", *LABELERS).count().collect()])
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,14 @@ def test_weak_labels_find_cued_numbers(spark):
     assert not any(rows[i] for i in range(60, 180))
 
 
+def test_rare_cued_numbers_are_found():
+    posterior = personal_data.estimate_posteriors({(1, 0, 1): 1000, (0, 0, 0): 1_000_000})
+    model = personal_data.fit_votes([("number", (1, 0, 1), 1000), ("number", (0, 0, 0), 1_000_000)])
+    chance = lambda *pattern: 1 / (1 + np.exp(-model.bias["number"] - np.dot(model.weights, pattern)))
+    assert chance(1, 0, 1) == pytest.approx(posterior[1, 0, 1], abs=0.01) and chance(1, 0, 1) > 0.9 and chance(0, 0, 0) < 0.01
+    assert personal_data.fit_votes([]) == personal_data.SpanClassifier((0.0, 0.0, 0.0), {})
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "The river rose in the night. Nobody had seen such water before. By morning the lower town was gone, and boats lay on the roofs."
     texts = [f"First one. {passage} A new end.", f"Another start of text. {passage} Different close.", "Es. Er. It."]
