@@ -32,15 +32,31 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-#: Proposed spans: numbers in groups, and a title or given name with a capitalised word after it.
-NUMBER = r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,4}\)?(?:[\x20.-][0-9]{2,4}){2,4}(?![0-9A-Za-z-])"
-NAME = r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z][a-z]+(?:\x20[A-Z][a-z]+)?"
-STRICT = r"^(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z].*\x20[A-Z].*)$"
-GAZETTEER = (
+GIVEN_NAMES = (
     "Anna", "Carlos", "David", "Elena", "Emma", "Giulia", "Hans", "James", "John", "Jean", "Juan", "Klaus", "Laura",
     "Luca", "Maria", "Mario", "Marie", "Mary", "Michael", "Paul", "Peter", "Pierre", "Robert", "Sarah", "Sofia", "Thomas",
-    "Street", "Avenue", "Road", "Strasse", "Rue", "Via", "Calle",
 )
+STREET_WORDS = ("Street", "Avenue", "Road", "Strasse", "Rue", "Via", "Calle")
+GAZETTEER = GIVEN_NAMES + STREET_WORDS
+
+_CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]*\p{Ll}"
+_STREET = "(?:" + "|".join(STREET_WORDS) + ")"
+_HOUSE = r"[0-9]{1,4}[A-Za-z]?"
+_NO_LETTER_BEFORE, _NO_LETTER_AFTER = r"(?<![\p{L}\p{M}0-9])", r"(?![\p{L}\p{M}0-9])"
+_HOUSE_AFTER = rf",?\x20{_HOUSE}{_NO_LETTER_AFTER}(?![\x20.-][0-9])"
+#: Proposed spans: numbers in groups; a title or given name with the capitalised words after it; a street word with
+#: the capitalised words and the house number beside it.
+NUMBER = r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,4}\)?(?:[\x20.-][0-9]{2,4}){2,4}(?![0-9A-Za-z-])"
+TITLED = r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z][a-z]+(?:\x20[A-Z][a-z]+)?"
+STREET = (
+    rf"{_NO_LETTER_BEFORE}(?:(?<![0-9][\x20.-]){_HOUSE}\x20)?(?:{_CAPITALISED}\x20){{1,3}}{_STREET}{_NO_LETTER_AFTER}(?:{_HOUSE_AFTER})?"
+    rf"|{_NO_LETTER_BEFORE}{_STREET}(?:(?:\x20{_CAPITALISED}){{1,3}}{_NO_LETTER_AFTER}(?:{_HOUSE_AFTER})?|{_HOUSE_AFTER})")
+GIVEN = rf"{_NO_LETTER_BEFORE}(?:{'|'.join(GIVEN_NAMES)})(?:\x20{_CAPITALISED}){{1,2}}{_NO_LETTER_AFTER}"
+NAME = f"{TITLED}|{STREET}|{GIVEN}"
+#: Whole forms: phone and social security numbers, a title with two names, a given name with a surname, a street with a house number.
+STRICT = (
+    r"^(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z].*\x20[A-Z].*"
+    rf"|{GIVEN}|(?=.*\b{_STREET}\b).*[0-9].*)$")
 CUES = r"(?i)\b(?:phone|tel|fax|mobile|cell|call|contact|ssn|social\x20security|passport|account|name|dear|signed|patient)\b"
 CONTEXT_CHARS = 40
 LABELERS = ("strict", "listed", "cued")

@@ -192,6 +192,17 @@ def test_rare_cued_numbers_are_found():
     assert personal_data.fit_votes([]) == personal_data.SpanClassifier((0.0, 0.0, 0.0), {})
 
 
+def test_gazetteer_words_propose_spans(spark):
+    texts = ["Then Maria Rossi left.", "He lives in Via Roma 12 now.", "See 221 Old Baker Street, please.", "Juan García Pérez, Calle 8", "Maria went via Roma. Viaduct Nine Roads"]
+    text = F.col("text")
+    rows = docs(spark, *texts, odd=False).select("doc_id", personal_data.proposed_spans(text, personal_data.base_spans(text)).alias("s")).collect()
+    assert {r["doc_id"]: [s["value"] for s in r["s"]] for r in rows} == {
+        0: ["Maria Rossi"], 1: ["Via Roma 12"], 2: ["221 Old Baker Street"], 3: ["Juan García Pérez", "Calle 8"], 4: []}
+    table = docs(spark, *[f"{t} {n}" for n in range(40) for t in texts[:2]], *[f"part {n} 22 333 44 in stock" for n in range(200, 400)], odd=False)
+    found = personal_data.find_personal_data(table, personal_data.fit_span_classifier(table)).collect()
+    assert all(len(r["personal"]) == (r["doc_id"] < 80) for r in found)
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "The river rose in the night. Nobody had seen such water before. By morning the lower town was gone, and boats lay on the roofs."
     texts = [f"First one. {passage} A new end.", f"Another start of text. {passage} Different close.", "Es. Er. It."]
