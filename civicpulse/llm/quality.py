@@ -3,8 +3,8 @@
 Text that repeats itself compresses far better than prose, and encoded or
 random data compresses hardly at all. Ratios depend on length, because a
 compressor has little to refer back to at the start of a text, so each length
-class has its own limits. Long texts are also judged by fixed chunks, which
-finds a repetitive stretch inside an otherwise normal document.
+class has its own limits. Texts are also judged chunk by chunk, which finds a
+repetitive or encoded stretch inside an otherwise normal document.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ BANDS = (
     (16384, 1.45, 5.5),
     (float("inf"), 1.5, 7.0),
 )
-#: Share of a long text's chunks that may lie outside the chunk band.
-MAX_BAD_CHUNKS = 0.5
+#: Share of a text's bytes that may lie in chunks outside the band for their length.
+MAX_BAD_SHARE = 0.05
 
 _FIELDS = {
     "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
@@ -62,17 +62,21 @@ def repeated_window_words(words: list[bytes]) -> int:
     return sum(covered)
 
 
+def _ratio(raw: bytes, packer: zstandard.ZstdCompressor) -> float:
+    return len(raw) / len(packer.compress(raw)) if raw else 0.0
+
+
 def _measure(raw: bytes, n_chars: int, packer: zstandard.ZstdCompressor) -> tuple:
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    ratio = len(raw) / len(packer.compress(raw)) if raw else 0.0
-    starts = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(raw) >= 2 * CHUNK_BYTES else ()
-    bad = [not within_band(CHUNK_BYTES, CHUNK_BYTES / len(packer.compress(raw[s:s + CHUNK_BYTES]))) for s in starts]
-    share = sum(bad) / len(bad) if bad else 0.0
+    ratio = _ratio(raw, packer)
+    chunks = [raw[s:s + CHUNK_BYTES] for s in range(0, len(raw), CHUNK_BYTES)]
+    bad = [len(c) for c in chunks if not within_band(len(c), ratio if len(chunks) == 1 else _ratio(c, packer))]
+    share = sum(bad) / len(raw) if raw else 0.0
     return (
         len(words), n_chars - (len(raw) - len(raw.translate(None, SPACES))), len(raw) - len(raw.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)), repeated_window_words(words), ratio, share,
-        bool(words) and within_band(len(raw), ratio) and share <= MAX_BAD_CHUNKS,
+        bool(words) and within_band(len(raw), ratio) and share <= MAX_BAD_SHARE,
     )
 
 

@@ -6,6 +6,7 @@ clash with those an operator adds. Credentials and personal data are invented.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -51,6 +52,17 @@ def test_compression_bands(spark):
     assert quality.repeated_window_words(b"a b".split()) == 0
 
 
+def test_encoded_stretches_inside_prose(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))[:n]
+    encoded = base64.b64encode(rng.randbytes(5550)).decode()  # made up for the test
+    texts = [prose(8900) + encoded, prose(40_000) + encoded + prose(8000), prose(16_300), prose(55_000)]
+    rows = {r["doc_id"]: r for r in quality.compression_quality(docs(spark, *texts, odd=False)).collect()}
+    assert all(quality.within_band(len(t), rows[i]["zstd_ratio"]) for i, t in enumerate(texts))
+    assert [rows[i]["in_band"] for i in range(4)] == [False, False, True, True]
+
+
 def test_language_from_held_out_texts(spark):
     rng = random.Random(2)
     sound = {"x": "ka ri to mu ne".split(), "y": "strø bæl før hæng".split(), "z": "quo uae ioa eiu".split()}
