@@ -1,8 +1,8 @@
 """Secret scans: fixed patterns, and character Markov models for secrets of unknown form.
 
 Random keys look different from names and words, character by character. Two
-Markov models are trained, one on random strings and one on ordinary
-identifiers. A token is a secret when the first explains it clearly better
+Markov models are trained, one on random strings and one on the ordinary words,
+numbers, dates, paths and rules of clean texts. A token is a secret when the first explains it clearly better
 than the second, measured as a log-likelihood ratio per character.
 """
 
@@ -28,8 +28,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 #: A token that may be a secret: long enough, and not part of a longer run of the same characters.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z_]{4,40}")
+TOKEN_CHARS = 20
+TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{TOKEN_CHARS},}}")
+#: Ordinary strings are whole runs of the same characters, shorter ones too.
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
+#: Rules and table borders, which many samples lack, and how often each counts.
+BORDERS, BORDER_COUNT = [*(c * 40 for c in "-=_+/"), "+--------" * 4, "+========" * 4, "-=" * 20], 50
 #: Log-likelihood ratio per character from which a token counts as random.
 RANDOM_RATIO = 0.7
 #: Weight, in pairs, of a character's overall frequency in each row of a model.
@@ -65,12 +69,15 @@ def train_secret_model(labelled: list[tuple[str, bool]]) -> SecretModel:
 
     A character that seldom or never starts a pair borrows from how often the
     second character occurs at all; without any sample of a kind its model is
-    uniform.
+    uniform. The larger sample is scaled down to the smaller, so both borrow alike.
     """
     counts = np.zeros((2, _STATES, _STATES))
     for text, random in labelled:
         states = _states(text)
         np.add.at(counts[int(random)], (states[:-1], states[1:]), 1)
+    totals = counts.sum(axis=(1, 2), keepdims=True)
+    if totals.all():
+        counts *= totals.min() / totals
     overall = counts.sum(axis=1, keepdims=True) + 1
     counts += BORROWED_PAIRS * overall / overall.sum(axis=2, keepdims=True)
     ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
@@ -87,8 +94,10 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tu
     """Training strings from a random sample of about ``sample_docs`` documents.
 
     Values that the fixed patterns find are random strings, and so are
-    ``DRAWN_STRINGS`` drawn ones; the other documents' words are ordinary
-    identifiers. Each distinct string counts once.
+    ``DRAWN_STRINGS`` drawn ones; the other documents' words, numbers, dates, paths
+    and rules are ordinary, and so are ``BORDERS``. Each distinct string of the
+    sample counts once. Strings as long as a secret that look random beside the
+    shorter ones are left out, since they may be secrets of unknown form.
     """
 
     @F.arrow_udf("array<struct<text:string,random:boolean>>")
@@ -97,14 +106,16 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tu
         for text in texts.to_pylist():
             found = _fixed_spans(text or "")
             secrets = {(m[1] if (m := ASSIGN.fullmatch(text[a:b])) else text[a:b], True) for a, _, b in found}
-            words = set() if found else {(w, False) for w in WORD.findall(text or "")}
+            words = set() if found else {(w, False) for w in ORDINARY.findall(text or "")}
             rows.append([{"text": t, "random": r} for t, r in sorted(secrets | words)])
         return pa.array(rows, pa.list_(pa.struct({"text": pa.string(), "random": pa.bool_()})))
 
     strings = sampled(docs.select("text"), sample_docs).select(F.explode(label("text")).alias("s")).select("s.*").distinct()
     draw = Random(1)
     drawn = [("".join(draw.choices(string.ascii_letters + string.digits, k=32)), True) for _ in range(DRAWN_STRINGS)]
-    return sorted((r["text"], r["random"]) for r in strings.collect()) + drawn
+    found = sorted((r["text"], r["random"]) for r in strings.collect()) + drawn + [(b, False) for b in BORDERS] * BORDER_COUNT
+    first = train_secret_model([(t, random) for t, random in found if random or len(t) < TOKEN_CHARS or t in BORDERS])
+    return [(t, random) for t, random in found if random or len(t) < TOKEN_CHARS or first.ratio(t) < RANDOM_RATIO]
 
 
 def find_secrets(text: str, model: SecretModel) -> list[tuple[int, int, int]]:

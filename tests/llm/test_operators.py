@@ -146,6 +146,17 @@ def test_secrets(spark):
     assert key not in rows[0] and rows[1] == "clean text" and rows[None] is None
 
 
+def test_rules_paths_and_numbers_are_no_secrets(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aeiou" if i % 2 else "bcdfglmnprst", k=1)[0] for i in range(rng.randint(4, 9))) for _ in range(3000)]
+    texts = [f"{' '.join(rng.choices(words, k=60))} 20{n % 90 + 10}-0{n % 9 + 1}-1{n % 9} {n * 7919} /{'/'.join(rng.choices(words, k=4))}" for n in range(300)]
+    model = secrets.train_secret_model(secrets.labelled_strings(docs(spark, *texts)))
+    clean = ["-" * 20, "=" * 60, "_" * 30, "+-----+--------+-----+", "/" + "/".join(words[:5]), "2021-03-14/2022-04-15", "31415926535897932384626"]
+    assert not any(secrets.find_secrets(f"a {t} b", model) for t in clean)
+    keys = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=32)) for _ in range(50)]  # made up for the test
+    assert all(secrets.find_secrets(f"a {k} b", model) for k in keys)
+
+
 def test_byte_pairs_match_the_reference_tokenizer(spark):
     ranks = byte_pairs.load_ranks()
     plain = tiktoken.Encoding("own", pat_str=byte_pairs.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
