@@ -56,8 +56,7 @@ def balanced_shards(rows: DataFrame, size: Column, shards: int = 40) -> DataFram
 def document_shards_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 40 shards of nearly equal UTF-8 size, with a checksum of each text."""
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    slim = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(raw) + ROW_OVERHEAD_BYTES).alias("size"), F.crc32(raw).alias("text_crc32"))
-    return balanced_shards(slim, F.col("size"), 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    docs = read_table(spark, root, "documents")
+    return balanced_shards(docs, F.octet_length(raw) + ROW_OVERHEAD_BYTES, 40).select(
+        "doc_id", "size", F.crc32(raw).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

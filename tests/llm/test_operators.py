@@ -42,6 +42,13 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert sharding.balanced_shards(rows.limit(0), F.col("n"), 8).count() == 0
 
 
+def test_documents_are_sharded_with_their_texts(spark, data_root, monkeypatch):
+    given, shards = [], sharding.balanced_shards
+    monkeypatch.setattr(sharding, "balanced_shards", lambda rows, *rest: given.append(rows.columns) or shards(rows, *rest))
+    found = sharding.document_shards_job(spark, os.path.join(data_root, "sf0.001"))
+    assert "text" in given[0] and found.groupBy("shard").count().count() == 40
+
+
 def test_compression_bands(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(3000)]
