@@ -38,8 +38,8 @@ STEP_CELLS = 1 << 15
 #: Separators become spaces and A to Z lower case; digits, letters and all bytes beyond ASCII stay.
 _TERM_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
-#: For the children a cell has (as four bits) and a wanted child: its place among them, or -1.
-_PLACE = np.array([[bin(has & ((1 << q) - 1)).count("1") if has >> q & 1 else -1 for q in range(4)] for has in range(16)], np.int8)
+#: For the children a cell has (as four bits) and a wanted child (two bits): its place among them, or -1.
+_PLACE = np.array([[bin(has & ((1 << q) - 1)).count("1") if has >> q & 1 else -1 for q in range(4)] for has in range(16)], np.int64).ravel()
 
 
 def split_terms(text: bytes) -> list[bytes]:
@@ -55,11 +55,18 @@ class K2Treap:
     """
 
     def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int, n_columns: int) -> None:
+        #: Columns with like largest cells stand side by side, so that ranges differ more from each other than inside.
+        heaviest = np.zeros(n_columns, np.int64)
+        np.maximum.at(heaviest, columns, values * n_rows + rows)
+        self.names = np.argsort(heaviest % n_rows, kind="stable")
+        places = np.empty(n_columns, np.int64)
+        places[self.names] = np.arange(n_columns)
+        columns = places[columns]
         row_bits, column_bits = (max(0, int(n - 1).bit_length()) for n in (n_rows, n_columns))
         self.depth = max(row_bits, column_bits)
         #: For each level, how far to shift a row or column to its next bit; -1 if it has none left.
         self.row_shift = np.array([row_bits - 1 - level if level < row_bits else -1 for level in range(self.depth)], np.int64)
-        self.column_splits = np.arange(self.depth) < column_bits
+        self.column_splits = (np.arange(self.depth) < column_bits).astype(np.int64)
         codes = np.zeros(len(rows), np.int64)
         for level in range(self.depth):
             if level < row_bits:
@@ -77,13 +84,13 @@ class K2Treap:
             peaks = np.maximum.reduceat(peaks, first)
             codes = parents[first]
             levels.append((peaks, first, has))
-        peaks, children, has, start = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], [np.zeros(1, np.uint8)], 1
-        for level_peaks, first, level_has in reversed(levels):
+        #: For each cell the place of its first child, with four bits for the children it has.
+        peaks, children, start = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 1
+        for level_peaks, first, has in reversed(levels):
             start += len(level_peaks)
             peaks.append(level_peaks)
-            children.append(first + start)
-            has.append(level_has)
-        self.peaks, self.children, self.has = np.concatenate(peaks), np.concatenate(children), np.concatenate(has)
+            children.append(first + start << 4 | has)
+        self.peaks, self.children = np.concatenate(peaks), np.concatenate(children)
 
     def best(self, rows: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Columns and scores of the ``count`` columns with the largest weighted sums over ``rows``, all above 0.
@@ -99,7 +106,7 @@ class K2Treap:
         while len(bound):
             done = level == self.depth
             if done.any():
-                found, scores = np.r_[found, column[done]], np.r_[scores, bound[done]]
+                found, scores = np.r_[found, self.names[column[done]]], np.r_[scores, bound[done]]
                 order = np.lexsort((found, -scores))[:count]
                 found, scores = found[order], scores[order]
             least = scores[-1] if len(scores) == count else 1
@@ -110,13 +117,17 @@ class K2Treap:
                 opened, waiting = order[:width], order[width:]
             else:
                 opened, waiting = np.arange(len(bound)), np.zeros(0, np.int64)
+            splits = self.column_splits[level[opened]]
+            children, wanted = self.children[cells[opened]], row_bits[level[opened]] << splits[:, None]
+            wanted += (children & 15) << 2
+            children >>= 4
             parts = [(level[waiting], column[waiting], cells[waiting], bound[waiting])]
             for side in (0, 1):
-                inner = opened if side == 0 else opened[self.column_splits[level[opened]]]
-                splits = self.column_splits[level[inner]].astype(np.int64)
-                place = _PLACE[self.has[cells[inner]], (row_bits[level[inner]] << splits[:, None]) + side]
-                below = np.where(place < 0, 0, self.children[cells[inner]] + place)
-                parts.append((level[inner] + 1, (column[inner] << splits) + side, below, self.peaks[below] @ weights))
+                place = _PLACE[wanted + side]
+                below = np.where(place < 0, 0, children + place)
+                sums = self.peaks[below] @ weights
+                kept = (sums >= least) & (splits >= side)
+                parts.append((level[opened[kept]] + 1, (column[opened[kept]] << splits[kept]) + side, below[kept], sums[kept]))
             level, column, cells, bound = (np.concatenate(arrays) for arrays in zip(*parts))
         return found, scores
 

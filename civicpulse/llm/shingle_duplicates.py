@@ -37,9 +37,13 @@ MANTISSA_BITS = 10
 #: Shingles of one side of a block of comparisons.
 BLOCK_SHINGLES = 2_000_000
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Where each bucket looks for a register when it is empty: all buckets, in an order of its own.
-_DETOURS = np.argsort(np.random.default_rng(1).random((REGISTERS, REGISTERS)), axis=1)
+#: Bytes of text hashed at once.
+_PART_BYTES = 8 << 20
+#: A to Z in lower case, and every ASCII white space as a space.
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+#: The place of every bucket on each other bucket's own list, in which it looks for a register when it is empty.
+_PLACES = np.random.default_rng(1).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1)
+_LISTS = np.argsort(_PLACES, axis=1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -49,38 +53,91 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_set(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """The sorted distinct 64-bit hashes of a text's word shingles.
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the number of words of each text.
 
-    Words are split at ASCII white space, with A to Z in lower case. A text of
-    fewer words than ``size`` is one shingle, and one without words has none.
+    A word's hash is the sum of a random number for each byte and its place in the word.
     """
-    words = text.translate(_LOWER).split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    size = min(size, len(words))
-    joined = np.full(len(words) - size + 1, size, np.uint64)
+    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_LOWER), np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    counts = np.diff(np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)])))
+    if not len(starts):
+        return np.zeros(0, np.uint64), counts
+    places = np.flatnonzero(inside) - np.repeat(starts, lengths)
+    return np.add.reduceat(_mixed((places << 8 | data[inside]).astype(np.uint64) + np.uint64(1)), np.cumsum(lengths) - lengths), counts
+
+
+def _joined(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words from ``starts`` on."""
+    found = np.full(len(starts), size, np.uint64)
     for i in range(size):
-        joined = _mixed(joined + hashes[i:len(words) - size + 1 + i])
-    return np.unique(joined)
+        found = _mixed(found + hashes[starts + i])
+    return found
+
 
+def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit hashes of each text's word shingles, text after text, and where each text's begin.
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The 256 registers of a set that is not empty: leading zeros above ten mantissa bits.
+    Words are split at ASCII white space, with A to Z in lower case. A text of
+    fewer words than ``size`` is one shingle, and one without words has none.
+    """
+    hashes, lengths = _word_hashes(texts)
+    opens = np.cumsum(lengths) - lengths
+    counts = np.where(lengths >= size, lengths - size + 1, np.minimum(lengths, 1))
+    ends = np.cumsum(counts)
+    begins = ends - counts
+    found = np.zeros(counts.sum(), np.uint64)
+    whole = np.repeat(lengths >= size, counts)
+    found[whole] = _joined(hashes, (np.arange(len(found)) + np.repeat(opens - begins, counts))[whole], size)
+    for short in range(1, size):
+        found[begins[lengths == short]] = _joined(hashes, opens[lengths == short], short)
+    for begin, end in zip(begins.tolist(), ends.tolist()):
+        found[begin:end].sort()
+    new = np.r_[True, found[1:] != found[:-1]][:len(found)]
+    new[begins[counts > 0]] = True
+    return found[new], np.r_[0, np.cumsum(new)][np.r_[begins, len(found)]]
+
+
+def registers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The 256 registers of each set: leading zeros above ten mantissa bits. Sets are given as by :func:`shingle_sets`.
 
     An empty bucket takes the register of the first filled one on its own list of
-    buckets, so small sets agree in as many registers as large ones.
+    buckets, so small sets agree in as many registers as large ones. The registers
+    of an empty set are all 0.
     """
-    buckets, smallest = np.unique(shingles >> np.uint64(56), return_index=True)
+    sets = len(starts) - 1
+    buckets = np.repeat(np.arange(sets), np.diff(starts)) * REGISTERS + (shingles >> np.uint64(56)).astype(np.int64)
+    smallest = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]][:len(buckets)])
     fraction, exponent = np.frexp((shingles[smallest] & np.uint64((1 << 56) - 1)).astype(np.float64))
     mantissa = np.maximum(0, (2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.uint16)
-    filled = np.full(REGISTERS, -1)
-    filled[buckets.astype(np.int64)] = np.arange(len(buckets))
-    empty = np.flatnonzero(filled < 0)
-    around = filled[_DETOURS[empty]]
-    filled[empty] = around[np.arange(len(empty)), (around >= 0).argmax(axis=1)]
-    return ((56 - exponent).astype(np.uint16) << np.uint16(MANTISSA_BITS) | mantissa)[filled]
+    found, filled = np.zeros(sets * REGISTERS, np.uint16), np.zeros(sets * REGISTERS, bool)
+    found[buckets[smallest]] = (56 - exponent).astype(np.uint16) << np.uint16(MANTISSA_BITS) | mantissa
+    filled[buckets[smallest]] = True
+    empty = np.flatnonzero(~filled & np.repeat(np.diff(starts) > 0, REGISTERS))
+    for attempt in range(16):
+        source = empty // REGISTERS * REGISTERS + _LISTS[empty % REGISTERS, attempt]
+        hit = filled[source]
+        found[empty[hit]] = found[source[hit]]
+        empty = empty[~hit]
+    # What is left belongs to sets with few filled buckets.
+    for row in np.unique(empty // REGISTERS).tolist():
+        own, wanting = np.flatnonzero(filled[row * REGISTERS:(row + 1) * REGISTERS]), empty[empty // REGISTERS == row] % REGISTERS
+        found[row * REGISTERS + wanting] = found[row * REGISTERS + own[_PLACES[wanting[:, None], own].argmin(axis=1)]]
+    return found.reshape(sets, REGISTERS)
+
+
+def _in_parts(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts, null ones empty, in lists of about ``_PART_BYTES``; at least one list."""
+    part, size = [], 0
+    for text in texts.cast(pa.binary()):
+        part.append(text.as_py() or b"")
+        size += len(part[-1])
+        if size >= _PART_BYTES:
+            yield part
+            part, size = [], 0
+    yield part
 
 
 def estimated_similarity(equal: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -106,14 +163,15 @@ def _worth_comparing(similarity: int) -> float:
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``docs`` with the size of each text's set, a digest of it and its registers; both null for an empty set."""
+    """``docs`` with the size of each text's set, a digest of it and its registers."""
 
     def sign(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.cast(pa.binary()):
-            found = shingle_set(text.as_py() or b"", size)
-            rows.append((len(found), *((xxhash.xxh3_128_digest(found), registers(found).tobytes()) if len(found) else (None, None))))
-        sizes, digests, signed = zip(*rows) if rows else ((), (), ())
+        sizes, digests, signed = [], [], []
+        for part in _in_parts(texts):
+            found, starts = shingle_sets(part, size)
+            sizes += np.diff(starts).tolist()
+            signed += map(np.ndarray.tobytes, registers(found, starts))
+            digests += (xxhash.xxh3_128_digest(found[a:b]) for a, b in zip(starts.tolist(), starts[1:].tolist()))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary())], ["size", "digest", "registers"])
 
@@ -122,10 +180,17 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``set`` and ``shingles`` of the sets in ``wanted`` (``set``, ``text_key``), read again from one of the texts each."""
-    hashed = F.arrow_udf(
-        lambda texts: pa.array([shingle_set(t or b"", size).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary()), "binary")
+
+    def hash_sets(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in _in_parts(texts):
+            found, starts = shingle_sets(part, size)
+            rows += (found[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist()))
+        return pa.array(rows, pa.binary())
+
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
-    return texts.groupBy("set").agg(F.first("text").alias("text")).select("set", hashed("text").alias("shingles"))
+    return texts.groupBy("set").agg(F.first("text").alias("text")).select(
+        "set", F.arrow_udf(hash_sets, "binary")("text").alias("shingles"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, whole: DataFrame, similarity: int) -> DataFrame:
@@ -201,7 +266,8 @@ def _compare_block(block: pa.Table, similarity: int) -> pa.Table:
 
 def _links_in_blocks(banded: DataFrame, sets: DataFrame, whole: DataFrame, similarity: int) -> DataFrame:
     """Links between the sets of different ``group``s that share a band in ``banded`` (``band``, ``key``, ``set``, ``group``)."""
-    mixed = banded.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
+    mixed = banded.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = mixed.where("n > 2 and least <> most").select("key")  # a band of two sets has been compared
     open_bands = staged(banded.join(mixed, "key").join(sets.select("set", "size"), "set"), "open-bands")
     parts = open_bands.groupBy("key").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
     dealt = open_bands.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))

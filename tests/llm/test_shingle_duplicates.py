@@ -67,6 +67,6 @@ def test_estimates_lie_near_the_similarity():
     for size in (5, 60, 2000, 100_000):
         common = rng.integers(0, 1 << 63, size, np.uint64)
         sides = [np.unique(np.r_[common, rng.integers(0, 1 << 63, size // 5, np.uint64)]) << np.uint64(1) for _ in range(2)]
-        signed = [shingle_duplicates.registers(np.sort(s)) for s in sides]
+        signed = shingle_duplicates.registers(np.concatenate(sides), np.cumsum([0, *map(len, sides)]))
         estimate = shingle_duplicates.estimated_similarity(np.mean(signed[0] == signed[1]), *map(len, sides))
         assert abs(estimate - size / (size + 2 * (size // 5))) < 0.15
