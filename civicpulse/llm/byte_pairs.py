@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm.staging import sampled
+from civicpulse.llm.staging import sampled, staged
 from civicpulse.sources.tables import read_table
 
 #: Contractions, then letters, digits or other signs, each with a space before them, then white space.
@@ -40,6 +40,10 @@ FREQUENT_WORDS = 300_000
 _BUCKETS = 65_537
 #: No token and no rank; ids are smaller.
 _NONE = 0xFFFF
+#: Ids are held as characters of UTF-16, in which larger numbers stand for halves of characters.
+_MOST_IDS = 0xD800
+#: Longest description of a plan that Spark keeps for each run. The rank map alone would fill megabytes in each.
+_PLAN_TEXT = 50_000
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -58,6 +62,10 @@ class BytePairs:
     ranks: dict[bytes, int]
     frequent: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if max(self.ranks.values(), default=0) >= _MOST_IDS:
+            raise ValueError(f"token ids must be smaller than {_MOST_IDS}")
+
     def _rank_map(self) -> Column:
         """The ranks of all mergeable pairs as a literal.
 
@@ -146,6 +154,7 @@ class BytePairs:
             sampled(docs.select("text"), sample_docs).select(F.explode(split("text")).alias("word"))
             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(words)
         )
+        _shorten_plan_texts(docs.sparkSession)
         spell = self._spell()
         byte_ids = F.arrow_udf(lambda words: spell(words.to_pylist()), "array<int>")
         spelled = counted.repartition(24).select("word", byte_ids("word").alias("bytes"))
@@ -156,7 +165,9 @@ class BytePairs:
         """``docs`` with ``tokens``: the ids of ``text`` as little-endian unsigned 32-bit numbers, as training reads them.
 
         No special tokens are added or recognised. A null or empty text has no tokens.
+        An empty table gives no rows.
         """
+        _shorten_plan_texts(docs.sparkSession)
         known, spell = self.frequent, self._spell()
 
         def look_up(texts: pa.Array) -> pa.Array:
@@ -195,6 +206,11 @@ class BytePairs:
         return F.arrow_udf(join, "binary")(tokens)
 
 
+def _shorten_plan_texts(spark: SparkSession) -> None:
+    """Keep the rank map out of the plan descriptions that the session stores."""
+    spark.conf.set("spark.sql.maxPlanStringLength", _PLAN_TEXT)
+
+
 def _split_words(texts: pa.Array) -> pa.Array:
     return pa.array([regex.findall(WORD_PATTERN, text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
 
@@ -203,7 +219,8 @@ def document_tokens_job(spark: SparkSession, root: str, ranks_path: str | None =
     """Token counts of all documents, with digests of their token ids and of the text decoded from these."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     tokenizer = BytePairs(load_ranks(ranks_path)).with_frequent_words(docs)
-    encoded = tokenizer.encode(docs).drop("text")
+    # Written first, so that the tasks which decode need no second Python worker beside the encoder's.
+    encoded = staged(tokenizer.encode(docs).drop("text"), "tokens")
     return encoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"))

@@ -22,6 +22,8 @@ from civicpulse.sources.tables import read_table
 WINDOW_WORDS = 13
 #: Test texts per automaton, in bytes. A larger benchmark is scanned with one automaton after another.
 AUTOMATON_BYTES = 8_000_000
+#: Automata that a worker keeps, and thereby the largest benchmark: 128 MB of texts.
+AUTOMATA = 16
 
 #: Letters A to Z in lower case; every ASCII byte that is no letter or digit as a space.
 _NORMAL = bytes(
@@ -46,7 +48,7 @@ def windows(text: str | None, size: int = WINDOW_WORDS) -> set[str]:
     return {(b" " + b" ".join(run) + b" ").decode("latin-1") for run in runs}
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=AUTOMATA)
 def _automaton(items: tuple[tuple[str | None, str | None], ...], size: int) -> ahocorasick.Automaton:
     owners: dict[str, set] = {}
     for item_id, text in items:
@@ -122,9 +124,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window), ``items`` (ids of the items found, sorted as text), ``spans``
     (character offsets of the hit passages) and ``contaminated`` (a twentieth
     of the words or more are hit). ``benchmark`` has ``item_id`` and ``text``;
-    it is the fixed set of test questions, which the driver reads. Items with
+    it is the fixed set of test questions, which the driver reads; one of more
+    than ``AUTOMATA * AUTOMATON_BYTES`` bytes raises a ValueError. Items with
     a null id still mark words but are not listed. Null texts have no words.
     """
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > AUTOMATA * AUTOMATON_BYTES:
+        raise ValueError(f"the benchmark has {size:,} bytes of text; pass at most {AUTOMATA * AUTOMATON_BYTES:,} at a time")
     items = [(r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()]
     added = ("n_words", "n_hit", "items", "spans", "contaminated")
     kept = [c for c in docs.columns if c.lower() not in added]

@@ -31,9 +31,9 @@ from civicpulse.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 THIRDS = (np.uint64((1 << 21) - 1), np.uint64(((1 << 21) - 1) << 21), np.uint64(((1 << 22) - 1) << 42))
-#: Fingerprints from which the trees' upper splits are chosen, and fingerprints aimed at per shard.
-TREE_SAMPLE = 16384
+#: Fingerprints aimed at per shard, and those drawn to choose the trees' splits: this many, or one in 512 if that is more.
 SHARD_ROWS = 8192
+TREE_SAMPLE = 16384
 #: Largest side of a block of comparisons in one task.
 BLOCK_ROWS = 32768
 
@@ -163,12 +163,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     Two fingerprints are in one connected component of the result exactly
     when a chain of fingerprints, each within ``max_bits`` of the next, joins them.
     """
-    count = prints.count()
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).collect()], np.int64).view(np.uint64)
+    leaves = max(1, prints.count() // SHARD_ROWS)
+    drawn = prints.orderBy(F.xxhash64("fingerprint")).select("fingerprint").limit(max(TREE_SAMPLE, 16 * leaves)).toArrow()
+    sample = drawn.column(0).to_numpy().view(np.uint64)
     reach = max_bits // len(THIRDS)
     trees, first = [], 0
     for mask in THIRDS:
-        tree, shards = grow_tree(sample & mask, max(1, min(count // SHARD_ROWS, TREE_SAMPLE // 16)))
+        tree, shards = grow_tree(sample & mask, leaves)
         trees.append((tree, first))
         first += shards
 

@@ -120,12 +120,16 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tu
 
 def find_secrets(text: str, model: SecretModel) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all secrets; random tokens that a fixed pattern already covers are left out."""
-    spans = _fixed_spans(text)
-    covered = [(a, b) for a, _, b in spans]
+    fixed, found = sorted(_fixed_spans(text)), []
+    at = covered = 0
     for m in TOKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in covered) and model.ratio(m[0]) >= RANDOM_RATIO:
-            spans.append((m.start(), 3, m.end()))
-    return sorted(spans)
+        # Both lists are sorted, so one walk finds how far the spans before a token's end reach.
+        while at < len(fixed) and fixed[at][0] < m.end():
+            covered = max(covered, fixed[at][2])
+            at += 1
+        if covered <= m.start() and model.ratio(m[0]) >= RANDOM_RATIO:
+            found.append((m.start(), 3, m.end()))
+    return sorted(fixed + found)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

@@ -269,3 +269,41 @@ def test_pipeline_over_small_tables(spark, data_root):
     for name in ("sf0.001", "odd"):
         result = corpus_pipeline.run(spark, os.path.join(data_root, name))
         assert 0 < result.count() <= spark.read.parquet(os.path.join(data_root, name, "documents.parquet")).count()
+
+
+def test_pipeline_stages_keep_given_columns(spark, data_root):
+    import corpus_pipeline
+
+    root = os.path.join(data_root, "sf0.001")
+    given = {"score": "mine", "fingerprint": "7f", "n_words": "12", "items": "a,b", "spans": "0:3", "component": "x"}
+    table = spark.read.parquet(os.path.join(root, "documents.parquet")).withColumns({name: F.lit(value) for name, value in given.items()})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, table, root)
+        assert kept.columns == table.columns, name
+        rows = kept.select(*given).distinct().collect()
+        assert [r.asDict() for r in rows] == [given], name
+
+
+def test_secrets_in_a_long_list(spark):
+    # Made-up hexadecimal keys.
+    rng = random.Random(3)
+    text = "\n".join("".join(rng.choices("0123456789abcdef", k=40)) for _ in range(30_000))
+    model = secrets.train_secret_model([("a1B2c3D4e5F6", True), ("ordinary", False)])
+    assert len(secrets.find_secrets(text, model)) == 30_000
+
+
+def test_large_benchmarks_are_scanned_in_parts_or_refused(spark, monkeypatch):
+    items = [f"question {i} " + " ".join(f"q{i}w{j}" for j in range(12)) for i in range(30)]
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 400)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    monkeypatch.setattr(decontamination, "AUTOMATA", 5)
+    with pytest.raises(ValueError):
+        decontamination.benchmark_hits(docs(spark, "x"), benchmark)
+    small = benchmark.where("item_id < 20")
+    found = decontamination.benchmark_hits(docs(spark, *items[:20], odd=False), small)
+    assert all(r["items"] == [str(r["doc_id"])] for r in found.collect())
+
+
+def test_byte_pairs_refuse_ids_they_cannot_hold():
+    with pytest.raises(ValueError):
+        byte_pairs.BytePairs({b"a": 0, b"b": 60_000})
