@@ -7,6 +7,8 @@ return the columns of the documents they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,32 @@ from civicpulse.llm.staging import staged
 from civicpulse.sources.tables import read_table
 
 
+def _with_given_columns(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``apply`` keeps of ``docs`` and does to ``text``, with all other columns as given.
+
+    ``apply`` sees ``doc_id`` and ``text`` only, so columns that it adds can't replace given ones.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    given = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None)
+    found = apply(docs.select("doc_id", "text", given.alias("__given")))
+    return found.select(*[F.col("__given").getField(c).alias(c) if c in others else c for c in docs.columns])
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter, and those whose language cannot be told."""
-    found = language.identify_language(docs, language.fit_language_model(docs))
-    return found.where(~F.col("ambiguous")).select(*docs.columns)
+    model = language.fit_language_model(docs)
+    return _with_given_columns(docs, lambda texts: language.identify_language(texts, model).where("not ambiguous"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.first_of_each_group(docs)
+    return _with_given_columns(docs, near_duplicates.first_of_each_group)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a twentieth or more."""
-    found = decontamination.benchmark_hits(docs, read_table(spark, root, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    benchmark = read_table(spark, root, "benchmark")
+    return _with_given_columns(docs, lambda texts: decontamination.benchmark_hits(texts, benchmark).where("not contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
