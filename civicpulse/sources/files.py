@@ -7,38 +7,80 @@ that would need a second pass over the files.
 
 from __future__ import annotations
 
+import io
+import json
 import sys
 from collections.abc import Iterator
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DataType, FractionalType, IntegralType, MapType, StructType,
+)
 
+from civicpulse.sources.tables import fresh_dir
 
-def scan_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A tab-separated file with a header, read with a declared schema."""
+
+def scan_tsv(spark: SparkSession, path: str, schema: StructType | str, quoted_lines: bool = False) -> DataFrame:
+    """A tab-separated file with a header, read with a declared schema.
+
+    Quotation marks inside quoted values are doubled, and empty values are
+    null. With ``quoted_lines``, quoted values may hold line breaks; a file is
+    then read by one task. A header or row that does not fit the schema fails the job.
+    """
     return (
-        spark.read.option("sep", "\t").option("header", True)
-        .option("nullValue", "").option("mode", "FAILFAST")
+        spark.read.option("sep", "\t").option("header", True).option("enforceSchema", False).option("escape", '"')
+        .option("nullValue", "").option("mode", "FAILFAST").option("multiLine", quoted_lines)
         .schema(schema).csv(path)
     )
 
 
+def with_list_position(records: DataFrame, *groups: str) -> DataFrame:
+    """``records`` with ``src_pos``: the place of each in its whole list, from 0, over all files in the order of their names.
+
+    ``source_pos`` is the place within ``source_file``. Each value of ``groups`` has a list of its own.
+    """
+    before = Window.partitionBy(*groups).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = records.groupBy(*groups, "source_file").agg((F.max("source_pos") + 1).alias("rows"))
+    starts = sizes.select(*groups, "source_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    return records.join(starts, [*groups, "source_file"]).withColumn("src_pos", F.col("start") + F.col("source_pos")).drop("start")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``source_file``, ``source_pos`` (from 0) and ``value``, with files still split over many tasks.
+
+    A task reads the blocks of a file in order, so a line's place follows from
+    its place in its block and the number of lines in the blocks before. Lines
+    are kept in the shared folder in between, so both are taken from one reading.
+    """
+    stage = fresh_dir(spark, "staging/lines")
+    spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    ).write.parquet(stage)
+    lines = spark.read.parquet(stage)
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source_file", "block").agg(F.min("line").alias("first"), F.count("*").alias("lines")).select(
+        "source_file", "block", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["source_file", "block"]).select("source_file", (F.col("line") + F.col("shift")).alias("source_pos"), "value")
+
+
 def scan_registry_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The PA registry export: UTF-8 TSV with a byte-order mark and no quoting.
+    """The PA registry export: UTF-8 TSV with a byte-order mark and no quoting, in the order of the file.
 
-    Every value is text; short rows get nulls for their missing trailing fields.
+    Every value is text, and an empty one is null; short rows get nulls for
+    their missing trailing fields. ``src_pos`` is the row's place, from 0. All
+    files under ``path`` have the same header.
     """
-    df = (
-        spark.read.option("sep", "\t").option("header", True)
-        .option("quote", "").option("encoding", "UTF-8").csv(path)
-    )
-    first = df.columns[0]
-    if first.startswith("\ufeff"):
-        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
-    return df
+    lines = numbered_lines(spark, path)
+    header = lines.where("source_pos = 0").orderBy("source_file").first()
+    names = header["value"].lstrip("\ufeff").split("\t") if header else []
+    rows = with_list_position(lines.where("source_pos > 0").withColumn("source_pos", F.col("source_pos") - 1))
+    cells = F.split("value", "\t", -1)
+    return rows.select("src_pos", *[F.nullif(F.get(cells, F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names)])
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,92 +91,120 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_xml_rows(spark: SparkSession, path: str, row_tag: str, field_tag: str = "FIELD") -> DataFrame:
-    """XML where each ``row_tag`` element is a record of text fields, as ``fields: map<string,string>``.
+def _whole_files(spark: SparkSession, path: str, parse, ddl: str) -> DataFrame:
+    """Rows that ``parse`` makes of each file's content; files are read whole, each by one task."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["path"], batch["content"]):
+                rows = []
+                for pos, record in enumerate(parse(content)):
+                    rows.append((name, pos, record))
+                    if len(rows) == 10_000:
+                        yield pd.DataFrame(rows, columns=["source_file", "source_pos", "record"])
+                        rows = []
+                yield pd.DataFrame(rows, columns=["source_file", "source_pos", "record"])
 
-    A field is named by its ``NAME`` attribute (``<FIELD NAME="X">v</FIELD>``)
-    or, for a plain child element (``<X>v</X>``), by its tag. Values are
-    trimmed and an empty element is ``''``. Every value stays text.
-    """
-    raw = (
-        spark.read.format("xml").option("rowTag", row_tag)
-        .option("inferSchema", False).option("valueTag", "_VALUE").option("attributePrefix", "_")
-        .load(path)
-    )
-    parts = []
-    if field_tag in raw.columns:
-        named = F.col(field_tag)
-        if not isinstance(raw.schema[field_tag].dataType, ArrayType):
-            named = F.array(named)
-        parts.append(F.map_from_entries(F.transform(
-            named, lambda x: F.struct(x["_NAME"], F.coalesce(F.trim(x["_VALUE"]), F.lit("")))
-        )))
-    plain = [c for c in raw.columns if c != field_tag and not c.startswith("_")]
-    if plain:
-        parts.append(F.create_map(*[
-            x for c in plain for x in (F.lit(c), F.coalesce(F.trim(F.col(f"`{c}`").cast("string")), F.lit("")))
-        ]))
-    return raw.select((F.map_concat(*parts) if len(parts) > 1 else parts[0]).alias("fields"))
-
-
-def _yaml_records(key: str | None):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import json
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+    return files.mapInPandas(read, f"source_file STRING, source_pos BIGINT, record {ddl}")
 
-        import yaml
 
-        for pdf in batches:
-            out = {"source_file": [], "source_pos": [], "record_json": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                doc = yaml.safe_load(bytes(content).decode("utf-8"))
-                items = doc.get(key) if key is not None and isinstance(doc, dict) else doc
-                for pos, item in enumerate(items or []):
-                    out["source_file"].append(path)
-                    out["source_pos"].append(pos)
-                    out["record_json"].append(json.dumps(item, default=str))
-            yield pd.DataFrame(out)
-    return parse
+def scan_xml_rows(spark: SparkSession, path: str, row_tag: str | None = None) -> DataFrame:
+    """XML files whose root holds one element per record, as ``fields: map<string,string>``.
+
+    A field is named by its ``NAME`` attribute (``<FIELD NAME="X">v</FIELD>``)
+    or, without one, by its tag (``<X>v</X>``). Values stay text, without white
+    space at both ends, and an element without text is ``''``. A record without
+    fields has an empty map. With ``row_tag``, other elements are left out.
+    ``source_file`` and ``source_pos`` tell where a record stood. A file that is
+    not well-formed fails the job.
+    """
+    def records(content: bytes) -> Iterator[dict[str, str]]:
+        depth, root = 0, None
+        for event, element in ElementTree.iterparse(io.BytesIO(content), ("start", "end")):
+            depth += 1 if event == "start" else -1
+            root = element if root is None else root
+            if event == "end" and depth == 1:
+                if row_tag in (None, element.tag):
+                    yield {field.get("NAME") or field.tag: "".join(field.itertext()).strip() for field in element}
+                root.clear()
+
+    return _whole_files(spark, path, records, "MAP<STRING, STRING>").withColumnRenamed("record", "fields")
+
+
+def _typed_node(node, kind: DataType):
+    """A YAML node as the value that its declared type asks for; text is taken as written, whatever it looks like."""
+    if node.tag == "tag:yaml.org,2002:null":
+        return None
+    if isinstance(kind, StructType):
+        kinds = {field.name: field.dataType for field in kind}
+        return {key.value: _typed_node(value, kinds[key.value]) for key, value in node.value if key.value in kinds}
+    if isinstance(kind, MapType):
+        return {key.value: _typed_node(value, kind.valueType) for key, value in node.value}
+    if isinstance(kind, ArrayType):
+        return [_typed_node(value, kind.elementType) for value in node.value]
+    if not isinstance(node.value, str):
+        raise ValueError(f"expected {kind.simpleString()} at {node.start_mark}")
+    if isinstance(kind, IntegralType):
+        return int(node.value)
+    if isinstance(kind, FractionalType):
+        return float(node.value.replace(".inf", "inf").replace(".nan", "nan"))
+    return node.value.lower() in ("true", "yes", "on") if isinstance(kind, BooleanType) else node.value
 
 
 def scan_yaml_records(spark: SparkSession, path: str, record_schema: StructType | str, key: str | None = None) -> DataFrame:
     """Records of YAML files: a top-level list, or the list under ``key``.
 
     Files are read whole (a YAML document cannot be split), so parallelism
-    comes from many files; each executor parses its files with PyYAML and the
-    records are decoded with the declared schema. ``source_file`` and
-    ``source_pos`` give each record's position for order-sensitive metrics.
-    Unquoted dates are kept as ISO text.
+    comes from many files. The declared schema decides how each value is read:
+    a text field keeps its exact text, also where that looks like a date or a
+    number. ``source_file`` and ``source_pos`` give each record's place. A file
+    that is not valid YAML, or a value that does not fit the schema, fails the job.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = files.mapInPandas(_yaml_records(key), "source_file STRING, source_pos BIGINT, record_json STRING")
-    return parsed.select(
-        "source_file", "source_pos", F.from_json("record_json", record_schema, {"mode": "FAILFAST"}).alias("r")
+    schema = StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema
+
+    def records(content: bytes) -> Iterator[str]:
+        import yaml
+
+        node = yaml.compose(content, getattr(yaml, "CSafeLoader", yaml.SafeLoader))
+        if node is not None and key is not None:
+            node = next((value for name, value in node.value if name.value == key), None)
+        if node is not None and node.tag != "tag:yaml.org,2002:null":
+            for record in _typed_node(node, ArrayType(schema)):
+                yield json.dumps(record)
+
+    return _whole_files(spark, path, records, "STRING").select(
+        "source_file", "source_pos", F.from_json("record", schema, {"mode": "FAILFAST"}).alias("r")
     ).select("source_file", "source_pos", "r.*")
 
 
-def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | str, items: str | None) -> DataFrame:
+def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | str, items: str | None, folders: tuple[str, ...] = ()) -> DataFrame:
     """Flatten landed JSON pages into one row per record.
 
-    A page is either a bare array of records (``items=None``) or an object
-    whose ``items`` field holds the array. The output keeps the page's file
-    and the record's position in it, which together give the landing order.
+    A page is either a bare array of records (``items=None``) or an object that
+    holds the array in the field ``items``, which may lie deeper
+    (``report.data``). The output keeps the page's file and the record's
+    position in it, which together give the landing order. ``folders`` names
+    columns that stand in the path only (``repo=x/page.json``); they stay
+    text. A page that is not valid JSON, or has no array there, fails the job.
     """
-    pages = spark.read.option("wholetext", True).text(path).select(
-        F.col("value"), F.col("_metadata.file_path").alias("page_file")
+    pages = (
+        spark.read.format("text").option("wholetext", True)
+        .schema(", ".join(f"`{name}` STRING" for name in ("value", *folders))).load(path)
+        .select("value", F.col("_metadata.file_path").alias("page_file"), *folders)
     )
-    if items is None:
-        parsed = F.from_json("value", f"ARRAY<{page_schema}>" if isinstance(page_schema, str) else page_schema,
-                             {"mode": "FAILFAST"})
-        arr = parsed
-    else:
-        parsed = F.from_json("value", page_schema, {"mode": "FAILFAST"})
-        arr = parsed[items]
-    return pages.select("page_file", F.posexplode(arr).alias("page_pos", "record")).select(
-        "page_file", "page_pos", "record.*"
+    if items is None and isinstance(page_schema, str):
+        page_schema = f"ARRAY<{page_schema}>"
+    found: Column = F.from_json("value", page_schema, {"mode": "FAILFAST"})
+    for name in items.split(".") if items else []:
+        found = found.getField(name)
+    missing = F.raise_error(F.concat(F.lit("no JSON page with a list of records: "), "page_file"))
+    records = pages.select("page_file", *folders, F.coalesce(found, missing).alias("records"))
+    return records.select("page_file", *folders, F.posexplode("records").alias("page_pos", "record")).select(
+        "page_file", "page_pos", *folders, "record.*"
     )
 
 
-# Ship the YAML parser by value so executors need not have this package installed.
+# Ship the parsers by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

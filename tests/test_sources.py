@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from civicpulse.sources import files, sinks
 from civicpulse.sources.tables import fresh_dir, shared_dir
 
@@ -28,8 +30,23 @@ def test_registry_tsv_drops_the_bom_and_pads_short_rows(spark):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\ufeffcod_amm\tdes_amm\tRegione\nc_a001\tComune \"A\"\tLazio\nc_b002\tComune B\n")
     df = files.scan_registry_tsv(spark, path)
-    assert df.columns == ["cod_amm", "des_amm", "Regione"]
-    assert sorted(tuple(r) for r in df.collect()) == [("c_a001", 'Comune "A"', "Lazio"), ("c_b002", "Comune B", None)]
+    assert df.columns == ["src_pos", "cod_amm", "des_amm", "Regione"]
+    assert sorted(tuple(r) for r in df.collect()) == [(0, "c_a001", 'Comune "A"', "Lazio"), (1, "c_b002", "Comune B", None)]
+
+
+def test_registry_rows_keep_their_place_in_a_split_file(spark):
+    folder = _tmp()
+    for name, rows in (("a.tsv", range(0, 3000)), ("b.tsv", range(3000, 3500))):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\ufeffcod_amm\tRegione\n" + "".join(f"\n" if i % 7 == 3 else f" c{i}\t\n" for i in rows))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        found = files.scan_registry_tsv(spark, folder).orderBy("src_pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert [tuple(r) for r in found] == [(i, None if i % 7 == 3 else f" c{i}", None) for i in range(3500)]
 
 
 def test_csv_with_quotes_and_newlines(spark):
@@ -52,6 +69,34 @@ def test_xml_rows_by_name_attribute_or_tag(spark):
     assert rows == [("001", "Borgo", "NA"), ("002", "", "TO")]
 
 
+def test_xml_rows_without_fields_and_damaged_files(spark):
+    path = os.path.join(_tmp(), "feed.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<A><B/><B><x>\n a &amp; b \u00a0</x><FIELD NAME=''>3</FIELD></B></A>")
+    rows = files.scan_xml_rows(spark, path).orderBy("source_pos").collect()
+    assert [r["fields"] for r in rows] == [{}, {"x": "a & b", "FIELD": "3"}]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<A><B><x>1</x></B>")
+    with pytest.raises(Exception, match="no element found"):
+        files.scan_xml_rows(spark, path).collect()
+
+
+def test_json_pages_in_folders_and_deep_envelopes(spark):
+    folder = _tmp()
+    for repo in ("007", "Ünï co"):
+        os.makedirs(os.path.join(folder, f"repo={repo}"))
+        with open(os.path.join(folder, f"repo={repo}", "1.json"), "w", encoding="utf-8") as fh:
+            json.dump({"report": {"data": [{"x": repo, "y": None}], "other": 1}}, fh)
+    read = lambda: files.scan_json_pages(
+        spark, folder, "STRUCT<report: STRUCT<data: ARRAY<STRUCT<x: STRING, y: BIGINT>>>>", "report.data", ("repo",)).collect()
+    assert sorted((r["repo"], r["x"], r["y"]) for r in read()) == [("007", "007", None), ("Ünï co", "Ünï co", None)]
+    for damaged in ('{"report": {"data": [{"x": ', " ", '{"report": {}}'):
+        with open(os.path.join(folder, "repo=007", "2.json"), "w") as fh:
+            fh.write(damaged)
+        with pytest.raises(Exception, match="no JSON page|MALFORMED"):
+            read()
+
+
 def test_json_pages_bare_arrays_and_envelopes(spark):
     folder = _tmp()
     with open(os.path.join(folder, "page-0001.json"), "w") as fh:
@@ -112,6 +157,16 @@ def test_yaml_records_from_lists_and_keyed_lists(spark):
         spark, folder, "slug STRING, publiccode STRUCT<releaseDate: STRING, usedBy: ARRAY<STRING>>"
     ).orderBy("source_pos").collect()
     assert [(r["slug"], r["publiccode"]) for r in rows] == [("app", ("2020-01-02", ["c_1", "C_1"])), ("lib", None)]
+    odd = ["null", "2021-02-30", "1e5", "yes", "a: b # c", "007", "'q' \"x\"", "two\nlines", "~", "è"]
+    with open(os.path.join(folder, "a.yml"), "w") as fh:
+        fh.write("".join(f"- slug: {json.dumps(text)}\n  n: [1, 2.5e3, .inf, null]\n" for text in odd) + "- slug: 2021-02-30\n  n: []\n- slug: null\n")
+    rows = files.scan_yaml_records(spark, folder, "slug STRING, n ARRAY<DOUBLE>").orderBy("source_pos").collect()
+    assert [r["slug"] for r in rows] == [*odd, "2021-02-30", None]
+    assert [r["n"] for r in rows][-3:] == [[1.0, 2500.0, float("inf"), None], [], None]
+    with open(os.path.join(folder, "a.yml"), "w") as fh:
+        fh.write("- slug: [a\n- b")
+    with pytest.raises(Exception, match="yaml|while parsing"):
+        files.scan_yaml_records(spark, folder, "slug STRING").collect()
     keyed = _tmp()
     with open(os.path.join(keyed, "b.yaml"), "w") as fh:
         fh.write("registrati:\n  - ipa: c_1\n    timestamp: 2020-01-01T10:00:00Z\n  - ipa: c_2\n")
