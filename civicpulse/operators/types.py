@@ -2,8 +2,10 @@
 
 Each column gets one type for all its rows, decided by a single aggregate
 that tests every candidate shape over the whole column at once: boolean,
-else bigint (optional sign and digits), else double, else an ISO instant
-``yyyy-MM-ddTHH:mm:ssZ``, else string. Empty text is null and does not vote.
+else bigint (optional sign and digits), else decimal(38,0) for whole numbers
+beyond 64 bits, else double, else an ISO instant ``yyyy-MM-ddTHH:mm:ssZ``, else
+string. Numbers with more digits than a type holds stay text, so no value is
+lost. Empty text is null and does not vote.
 """
 
 from __future__ import annotations
@@ -11,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_WHOLE = r"^[+-]?[0-9]+$"
 _SHAPES = {
     "boolean": r"^(?i)(true|false)$",
-    "bigint": r"^[+-]?\d+$",
-    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+    "bigint": _WHOLE,
+    "decimal(38,0)": _WHOLE,
+    # Up to 17 digits, the most that a double is written with, after leading zeros.
+    "double": r"^[+-]?(?=[0-9.])0*\.?0*(?:[0-9]\.?){0,17}([eE][+-]?[0-9]+)?$",
     "timestamp": r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$",
 }
 
@@ -27,7 +32,10 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
         present = ref.isNotNull() & (ref != "")
         checks.append(F.count_if(present).alias(f"{c}\u0000n"))
         for t, rx in _SHAPES.items():
-            checks.append(F.count_if(present & ~ref.rlike(rx)).alias(f"{c}\u0000{t}"))
+            fits = ref.rlike(rx)
+            if rx == _WHOLE:
+                fits = fits & ref.try_cast(t).isNotNull()
+            checks.append(F.count_if(present & ~fits).alias(f"{c}\u0000{t}"))
     row = df.agg(*checks).first()
     types = {}
     for c in df.columns:

@@ -18,7 +18,6 @@ from civicpulse.functions.dates import (
 from civicpulse.functions.numeric import int_text
 from civicpulse.operators.aggregates import align_metrics, metric_table
 from civicpulse.operators.ordered import gauge_on_latest_day
-from civicpulse.operators.upsert import merge_versioned, read_versioned
 from civicpulse.sources.sinks import publish_table
 from civicpulse.sources.tables import read_table, shared_dir
 
@@ -240,7 +239,11 @@ def merge_records(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     same table. The reduction is a partial aggregate per record key.
     """
     incoming = as_merged_rows(batch)
-    rows = incoming if stored is None else stored.select(*MERGED_COLUMNS).unionByName(incoming)
+    return distinct_records(incoming if stored is None else stored.select(*MERGED_COLUMNS).unionByName(incoming))
+
+
+def distinct_records(rows: DataFrame) -> DataFrame:
+    """One row per record, named by its earliest landing, with all its landings added up."""
     earliest = F.min_by(
         F.struct(*MERGED_COLUMNS[:-1]), F.struct("first_landed_at", "first_rec_id")
     )
@@ -274,24 +277,21 @@ def record_day() -> Column:
 
 
 def merge_records_into(spark: SparkSession, stored_root: str, batch: DataFrame) -> str:
-    """Merge a batch of landed records into the stored record table at ``stored_root``.
+    """Merge a batch of landed records into the stored record table at ``stored_root``, and return that folder.
 
-    The stored table is partitioned by the month of the day written in each
-    record, which is part of its identity, so only the months a batch
-    touches are read and rewritten (see :mod:`civicpulse.operators.upsert`). Returns the new
-    manifest; :func:`read_merged_records` reads the current table.
+    The batch's records are reduced to distinct ones and appended in one
+    commit; nothing stored is rewritten or deleted, so a merge costs as much as
+    its batch, however large the table is. :func:`read_merged_records` reduces
+    the batches to one row per record. Writing its result to a new folder
+    now and then keeps the stored rows few.
     """
-    return merge_versioned(
-        spark, stored_root, batch, F.trunc(record_day(), "month"), merge_records, order=("first_rec_id",)
-    )
+    merge_records(None, batch).write.mode("append").parquet(stored_root)
+    return stored_root
 
 
 def read_merged_records(spark: SparkSession, stored_root: str) -> DataFrame:
-    """The current rows of the merged record table at ``stored_root``."""
-    stored = read_versioned(spark, stored_root)
-    if stored is None:
-        raise ValueError(f"no merged records at {stored_root}")
-    return stored.select(*MERGED_COLUMNS)
+    """The merged record table at ``stored_root``: one row per distinct record of all its batches."""
+    return distinct_records(spark.read.parquet(stored_root).select(*MERGED_COLUMNS))
 
 
 # ---------------------------------------------------------------- forum

@@ -1,7 +1,7 @@
 """Writers: published tables, metric CSV exports and JSON exports.
 
 A published table is replaced whole, atomically for readers: each run writes
-a new version folder and only then re-points the catalog table at it, the way
+a new version folder and only then re-points the published view at it, the way
 a staging collection is renamed over its target. Older versions stay on disk
 untouched, so a reader that already planned a query against them is never
 broken, and the folder being read is never the one being written.
@@ -25,24 +25,14 @@ def _quote_ident(name: str) -> str:
 def publish_table(df: DataFrame, name: str, target_root: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the new version of table ``name`` and point the catalog at it.
 
-    Returns the version folder. The write never touches an existing folder;
-    the catalog swap is a metadata operation. When columns or types differ from
-    the version before, the catalog entry is replaced, so readers see the new ones.
+    Returns the version folder. The write never touches an existing folder. The
+    published name is a view of the newest one, so its rows, columns and types
+    change in a single catalog statement, and readers find the table at every moment.
     """
     spark = df.sparkSession
     path = f"{target_root.rstrip('/')}/{name}/v={new_run_id()}"
     df.write.format(fmt).mode("errorifexists").save(path)
-    ident = _quote_ident(name)
-    fields = [(f.name, f.dataType) for f in spark.read.format(fmt).load(path).schema]
-    known = spark.catalog.tableExists(name)
-    if known and [(f.name, f.dataType) for f in spark.table(ident).schema] != fields:
-        spark.sql(f"DROP TABLE {ident}")  # the table's folders are its own and stay
-        known = False
-    if known:
-        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {ident}")
-    else:
-        spark.catalog.createTable(name, path=path, source=fmt)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote_ident(name)} AS SELECT * FROM {fmt}.{_quote_ident(path)}")
     return path
 
 

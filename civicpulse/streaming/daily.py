@@ -75,10 +75,28 @@ def code_activity_stream(
     spark: SparkSession, landing_dir: str, clock_dir: str, checkpoint_dir: str, output_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily code-hosting stream; runs until the landed files are consumed."""
-    reader = spark.readStream.schema(schema_of("code_records"))
+    """Start the daily code-hosting stream; runs until the landed files are consumed.
+
+    With ``max_files_per_trigger``, all landed files are first read in batches
+    of that many, while the clock stands still; the call waits for them. The
+    query that it returns then reads the clock with whatever has landed since,
+    in one batch, so no day closes before its records are read.
+    """
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        _code_query(spark, landing_dir, clock_dir, checkpoint_dir, output_dir, max_files_per_trigger).awaitTermination()
+        latest = spark.read.schema(CLOCK_DDL).parquet(clock_dir).agg(F.max("event_ts").cast("double")).first()[0]
+        if latest is not None:  # passed over by the first query, so it lands once more
+            advance_clock(spark, clock_dir, _dt.datetime.fromtimestamp(latest, _dt.timezone.utc))
+    return _code_query(spark, landing_dir, clock_dir, checkpoint_dir, output_dir, None)
+
+
+def _code_query(
+    spark: SparkSession, landing_dir: str, clock_dir: str, checkpoint_dir: str, output_dir: str, max_files: int | None,
+) -> StreamingQuery:
+    """The stream's query. With ``max_files`` it passes over the clock's records."""
+    reader = spark.readStream.schema(schema_of("code_records"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     records = with_record_day(reader.parquet(landing_dir)).where(
         F.col("day").isNotNull() & (F.col("endpoint").isin("repos", "forks", "commits") | _is_pr())
     )
@@ -89,18 +107,25 @@ def code_activity_stream(
         _is_pr().alias("is_pr"),
     )
     clock = _clock_rows(spark, clock_dir, {"endpoint": "string", "author": "string", "is_pr": "boolean"})
-    daily = (
+    if max_files:
+        clock = clock.where(F.col("event_ts").isNull())
+    # One row of state for each author and day, so no day's authors are held in one place.
+    by_author = (
         _with_clock(events, clock)
-        .groupBy(F.window("event_ts", "1 day"))
+        .groupBy(F.window("event_ts", "1 day"), "author")
         .agg(
             F.count_if(F.col("endpoint") == "repos").alias("num_repos"),
             F.count_if(F.col("endpoint") == "forks").alias("num_forks"),
-            F.size(F.collect_set("author")).cast("bigint").alias("num_contribs"),
             F.count_if(F.col("endpoint") == "commits").alias("num_commits"),
             F.count_if(F.coalesce(F.col("is_pr"), F.lit(False))).alias("num_pr"),
             F.count("endpoint").alias("_records"),
         )
-        .where((F.col("_records") > 0))
+    )
+    metrics = ("num_repos", "num_forks", "num_commits", "num_pr", "_records")
+    daily = (
+        by_author.groupBy(F.window(F.window_time("window"), "1 day"))
+        .agg(F.count("author").alias("num_contribs"), *[F.sum(c).alias(c) for c in metrics])
+        .where(F.col("_records") > 0)
         .select(_day_of_window(), "num_repos", "num_forks", "num_contribs", "num_commits", "num_pr")
     )
     return _start(daily, checkpoint_dir, output_dir)

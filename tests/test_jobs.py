@@ -339,8 +339,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         assert rows(fn(df)) == rows(fn(shuffled)), fn.__name__
 
 
-def test_versioned_merge_rewrites_only_touched_months(spark, sf_dir):
-    from civicpulse.operators.upsert import latest_manifest
+def test_merges_add_to_the_stored_table_only(spark, sf_dir):
     from civicpulse.sources.tables import fresh_dir
 
     records = read_table(spark, sf_dir, "code_records")
@@ -348,12 +347,9 @@ def test_versioned_merge_rewrites_only_touched_months(spark, sf_dir):
     early = records.where(F.col("landed_at") < F.lit(dt.datetime(2021, 1, 1, tzinfo=UTC)))
     late = records.where(F.col("landed_at") >= F.lit(dt.datetime(2021, 1, 1, tzinfo=UTC)))
     community.merge_records_into(spark, root, early)
-    before = {r["part"]: r["path"] for r in spark.read.parquet(latest_manifest(spark, root)).collect()}
+    before = set(spark.read.parquet(root).inputFiles())
     community.merge_records_into(spark, root, late)
-    after = {r["part"]: r["path"] for r in spark.read.parquet(latest_manifest(spark, root)).collect()}
-    late_days = {r[0] for r in late.select(F.trunc(community.record_day(), "month").cast("string")).distinct().collect()}
-    untouched = [p for p in before if p not in late_days and p != "__none__"]
-    assert untouched and all(after[p] == before[p] for p in untouched)
+    assert before < set(spark.read.parquet(root).inputFiles())
 
     def key(df):
         return sorted((r["first_rec_id"], r["landings"]) for r in df.collect())

@@ -118,6 +118,15 @@ def test_column_types_are_decided_per_column(spark):
     assert row["b"] == -3 and row["a"] is False and row["f"] is None
 
 
+def test_long_numbers_keep_their_digits(spark):
+    rows = [("9" * 20, "9" * 40, "0.1", "12345678901234567.5", "-9223372036854775808"), ("-7", "1", "1e300", "2", "0")]
+    df = spark.createDataFrame(rows, "a STRING, b STRING, c STRING, d STRING, e STRING")
+    types = infer_column_types(df)
+    assert types == {"a": "decimal(38,0)", "b": "string", "c": "double", "d": "string", "e": "bigint"}
+    back = apply_column_types(df, types).collect()
+    assert {str(r["a"]) for r in back} == {"9" * 20, "-7"} and {r["b"] for r in back} == {"9" * 40, "1"}
+
+
 def test_strict_decode_fails_on_unlisted_codes(spark):
     df = spark.createDataFrame([(1,), (None,)], "c INT")
     assert [r[0] for r in df.select(decode(F.col("c"), {1: "one"}, strict=True)).collect()] == ["one", None]
