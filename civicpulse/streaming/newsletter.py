@@ -1,25 +1,18 @@
-"""Streaming newsletter sign-ups with the seen addresses kept in checkpointed state.
-
-Members are read from the landing folder as they arrive. Repeats of an
-address are first reduced inside each input chunk (the earliest row stays),
-so a heavily repeated address is combined before the shuffle. Each cleaned
-address is then a state key: the first micro-batch that sees it emits the
-address's record with the smallest landing position and marks it seen, and
-later batches emit nothing for it. State lives in the checkpoint, so a
-restart never counts an address twice. Emitted first records are appended
-to a file sink; the daily segment table is an aggregate over that log.
+"""Streaming newsletter sign-ups, each address counted once at its first record.
+
+Members are read from the landing folder as they arrive. Each micro-batch is
+reduced to the earliest record of every address, and the addresses that the
+first-record log does not hold yet are appended to it. The log is thus also the
+memory of seen addresses. A batch that runs again after a failure finds its
+addresses there and adds nothing. The daily segment table is an aggregate over
+the log.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civicpulse.plans.newsletter import clean_members, daily_segments
 from civicpulse.sources.schemas import schema_of
@@ -27,32 +20,12 @@ from civicpulse.sources.schemas import schema_of
 FIRST_RECORD_DDL = "address STRING, item_pos BIGINT, day DATE, enteSelect STRING, representative STRING"
 _COLUMNS = ["address", "item_pos", "day", "enteSelect", "representative"]
 
-# Ship the per-key state function by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an address's earliest record the first time the address is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best_pos, best = None, None
-    for pdf in batches:
-        positions = pdf["item_pos"].to_numpy()
-        i = int(positions.argmin())
-        if best_pos is None or positions[i] < best_pos:
-            best_pos, best = int(positions[i]), pdf.iloc[i : i + 1]
-    if best is None:
-        return
-    state.update((best_pos,))
-    yield best[_COLUMNS]
-
-
-def _earliest_per_address(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each address's earliest row within every Arrow chunk (a map-side reduction)."""
-    for pdf in chunks:
-        yield pdf.sort_values("item_pos", kind="stable").drop_duplicates("address", keep="first")
+def add_first_records(members: DataFrame, log_dir: str) -> None:
+    """Append the earliest record of each address of ``members`` that the log at ``log_dir`` does not hold."""
+    firsts = members.groupBy("address").agg(F.min_by(F.struct(*_COLUMNS), "item_pos").alias("first")).select("first.*")
+    seen = members.sparkSession.read.schema(FIRST_RECORD_DDL).parquet(log_dir).select("address")
+    firsts.join(seen, "address", "left_anti").write.mode("append").parquet(log_dir)
 
 
 def newsletter_first_records_stream(
@@ -63,21 +36,11 @@ def newsletter_first_records_stream(
     reader = spark.readStream.schema(schema_of("newsletter_members"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cleaned = clean_members(reader.parquet(landing_dir)).select(*_COLUMNS)
-    # Reduce repeats of an address before the shuffle, so a heavily repeated address sends at
-    # most one row per chunk to the task that holds its state.
-    reduced = cleaned.mapInPandas(_earliest_per_address, FIRST_RECORD_DDL)
-    firsts = reduced.groupBy("address").applyInPandasWithState(
-        _first_unseen,
-        outputStructType=FIRST_RECORD_DDL,
-        stateStructType="first_pos BIGINT",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    spark.createDataFrame([], FIRST_RECORD_DDL).write.mode("append").parquet(output_dir)
     return (
-        firsts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
-        .trigger(availableNow=True).start()
+        clean_members(reader.parquet(landing_dir)).select(*_COLUMNS)
+        .writeStream.foreachBatch(lambda members, _: add_first_records(members, output_dir))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicpulse.operators.aggregates import rescale_to_total
 from civicpulse.sources.schemas import schema_of
 from civicpulse.sources.sinks import publish_table
-from civicpulse.streaming import daily
+from civicpulse.streaming import daily, newsletter
 
 
 def land(spark, folder, *days):
@@ -93,3 +93,16 @@ def test_rescaling_large_sums(spark):
     target = spark.createDataFrame([(4 * 10**12,)], "target long")
     rows = rescale_to_total(groups, "code", "value", target).orderBy("code").collect()
     assert [r["totale"] for r in rows] == [3e12, 1e12]
+
+
+def test_a_repeated_newsletter_batch_adds_nothing(spark, tmp_path):
+    log = str(tmp_path / "log")
+    spark.createDataFrame([], newsletter.FIRST_RECORD_DDL).write.parquet(log)
+    day = dt.date(2022, 1, 1)
+    batch = spark.createDataFrame(
+        [("a@x.it", 5, day, "late", None), ("a@x.it", 2, day, "first", None), ("b@x.it", 3, day, None, None)], newsletter.FIRST_RECORD_DDL)
+    newsletter.add_first_records(batch.where("address = 'b@x.it'"), log)  # a part of the batch was stored before the failure
+    for _ in range(2):
+        newsletter.add_first_records(batch, log)
+    newsletter.add_first_records(spark.createDataFrame([("a@x.it", 9, day, "again", None)], newsletter.FIRST_RECORD_DDL), log)
+    assert sorted((r["address"], r["item_pos"]) for r in spark.read.parquet(log).collect()) == [("a@x.it", 2), ("b@x.it", 3)]
