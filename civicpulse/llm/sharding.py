@@ -5,6 +5,8 @@ summed on its own, the few partition totals are added up in order, and a row's
 place in the whole table is then its partition's offset plus the running sum
 inside the partition. No row order has to be made by a global sort, and no key
 of the data decides where a row is processed, so hot keys cannot skew the work.
+Only row numbers and sizes are shuffled. They tell where in each partition a
+shard begins, and the rows themselves stay where they are.
 """
 
 from __future__ import annotations
@@ -41,14 +43,22 @@ def balanced_shards(rows: DataFrame, size: Column, shards: int = 40) -> DataFram
     inside = Window.partitionBy("__part").orderBy("__row")
     middle = F.col("__bytes_before") + F.sum("size").over(inside) - F.col("size") / 2
     share = F.when(F.col("__total") > 0, F.floor(middle / F.col("__total") * shards)).otherwise(0)
-    placed = numbered.join(offsets, "__part").withColumns({
-        "shard": F.least(share, F.lit(shards - 1)).cast("int"),
-        "__place": F.col("__rows_before") + F.row_number().over(inside) - 1,
-    })
-    firsts = placed.groupBy("shard").agg(F.min("__place").alias("__first"))  # one row per shard
+    runs = (
+        numbered.select("__part", "__row", "size").join(offsets, "__part")
+        .withColumn("shard", F.least(share, F.lit(shards - 1)).cast("int"))
+        # A row's place in its partition is the lower part of its number.
+        .withColumn("__shift", F.col("__rows_before") - F.shiftleft("__part", 33))
+        .groupBy("__part", "shard").agg(F.min("__row").alias("start"), F.first("__shift").alias("__shift"))
+    )
+    first = F.min(F.col("start") + F.col("__shift")).over(Window.partitionBy("shard"))
+    # Where each shard starts in each partition, and what turns a row's number into its slot: a row or two per partition.
+    starts = staged(
+        runs.withColumn("run", F.struct("start", "shard", (F.col("__shift") - first).alias("shift")))
+        .groupBy("__part").agg(F.sort_array(F.collect_list("run")).alias("__runs")), "shard-starts")
+    run = F.element_at(F.filter("__runs", lambda r: r["start"] <= F.col("__row")), -1)
     return (
-        placed.join(F.broadcast(firsts), "shard")
-        .withColumn("slot", F.col("__place") - F.col("__first"))
+        numbered.join(starts, "__part").withColumn("__run", run)
+        .withColumns({"shard": F.col("__run.shard"), "slot": F.col("__row") + F.col("__run.shift")})
         .select(*[c for c in rows.columns if c.lower() not in ("size", "shard", "slot")], "size", "shard", "slot")
     )
 

@@ -42,6 +42,19 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert sharding.balanced_shards(rows.limit(0), F.col("n"), 8).count() == 0
 
 
+def test_shards_follow_the_running_sum_of_all_rows(spark):
+    sizes = [random.Random(5).choice([0, 1, 3, 900]) for _ in range(500)]
+    for parts, shards in ((1, 7), (6, 3), (9, 60)):
+        rows = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "i int, n int").coalesce(1).repartitionByRange(parts, "i").sortWithinPartitions("i")
+        found = [(r["i"], r["shard"], r["slot"]) for r in sharding.balanced_shards(rows, F.col("n"), shards).orderBy("i").collect()]
+        done, filled, expected = 0, {}, []
+        for i, size in enumerate(sizes):
+            shard = min(shards - 1, int((done + size / 2) / sum(sizes) * shards))
+            expected.append((i, shard, filled.setdefault(shard, 0)))
+            done, filled[shard] = done + size, filled[shard] + 1
+        assert found == expected
+
+
 def test_documents_are_sharded_with_their_texts(spark, data_root, monkeypatch):
     given, shards = [], sharding.balanced_shards
     monkeypatch.setattr(sharding, "balanced_shards", lambda rows, *rest: given.append(rows.columns) or shards(rows, *rest))
