@@ -1 +1 @@
-"""Table operators shared by the jobs: aggregates, ordered reductions, joins, reshaping, typing and upserts."""
+"""Table operators shared by the jobs: aggregates, ordered reductions, joins, reshaping and typing."""
