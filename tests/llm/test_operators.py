@@ -11,6 +11,7 @@ import os
 import random
 import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,11 +79,40 @@ def test_encoded_stretches_inside_prose(spark):
     prose = lambda n: " ".join(rng.choices(words, k=n))[:n]
     encoded = base64.b64encode(rng.randbytes(5550)).decode()  # made up for the test
     texts = [prose(8900) + encoded, prose(40_000) + encoded + prose(8000), prose(16_300), prose(55_000)]
-    rows = {r["doc_id"]: r for r in quality.compression_quality(docs(spark, *texts, odd=False)).collect()}
-    assert all(quality.within_band(len(t), rows[i]["zstd_ratio"]) for i, t in enumerate(texts))
+    judged = quality.compression_quality(docs(spark, *texts, odd=False))
+    rows = {r["doc_id"]: r for r in judged.withColumn("whole", quality.within_band(F.col("n_bytes"), F.col("zstd_ratio"))).collect()}
+    assert all(rows[i]["whole"] for i in range(4))
     assert [rows[i]["in_band"] for i in range(4)] == [False, False, True, True]
 
 
+def test_limits_fitted_to_good_texts(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(2000)]
+    prose = lambda: " ".join(rng.choices(words, k=300))
+    listing = lambda: " | ".join(rng.choices(words[:120], k=230))
+    fitted = quality.fit_limits(quality.text_measures(docs(spark, *[prose() for _ in range(200)])))
+    found = docs(spark, *[prose() for _ in range(50)], *[listing() for _ in range(50)], odd=False)
+    kept = lambda limits: [r["in_band"] for r in quality.compression_quality(found, limits).orderBy("doc_id").collect()]
+    assert all(kept(None))
+    assert sum(kept(fitted)[:50]) >= 48 and not any(kept(fitted)[50:])
+    assert quality.fit_limits(quality.text_measures(docs(spark, prose()).limit(0))) == {}
+
+
+def test_quality_measures_match_plain_counts(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    for row in quality.document_quality_job(spark, root).collect():
+        text = texts[row["doc_id"]]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert not (row["base_failed"] and row["kept"])
+
+
 def test_language_from_held_out_texts(spark):
     rng = random.Random(2)
     sound = {"x": "ka ri to mu ne".split(), "y": "strø bæl før hæng".split(), "z": "quo uae ioa eiu".split()}
