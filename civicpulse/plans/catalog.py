@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import date_lit, day_of_text
-from civicpulse.functions.numeric import array_mean
+from civicpulse.functions.numeric import array_mean, sum_or_zero
 from civicpulse.operators.aggregates import align_metrics, first_seen_count
 from civicpulse.operators.joins import exists_flag, fill_dimension
 from civicpulse.operators.reshape import any_rule_broken, explode_with_ordinal, rule_violations
@@ -215,6 +215,28 @@ def onboarding_first_registrations(registrations: DataFrame) -> DataFrame:
     )
 
 
+def pa_adoption_profile(registry: DataFrame, registrations: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per PA: registry name and region, first registration, and software published and reused.
+
+    Each source gives narrow rows by lower-cased code, and one aggregate joins
+    them, so a PA known to any source has a row. Of several registry rows the
+    latest counts. An entry that lists a PA twice is reused once.
+    """
+    named = registry.select(
+        F.lower("cod_amm").alias("code"), "reg_pos", F.struct(F.col("des_amm").alias("name"), F.col("Regione").alias("regione")).alias("pa"))
+    registered = registration_day(registrations).select(F.lower("ipa").alias("code"), F.col("day").alias("registered"))
+    published = entries.select(
+        F.lower(_ipa()).alias("code"), day_of_text(F.col("publiccode.releaseDate")).alias("first_release"), F.lit(1).alias("published"))
+    reused = entries.select(F.explode(F.array_distinct(F.transform(_used_by(), F.lower))).alias("code"), F.lit(1).alias("reused"))
+    rows = named
+    for other in (registered, published, reused):
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    return rows.where("code IS NOT NULL").groupBy("code").agg(
+        F.max_by("pa", "reg_pos").alias("pa"), F.min("registered").alias("registered"), F.min("first_release").alias("first_release"),
+        sum_or_zero(F.col("published")).alias("published"), sum_or_zero(F.col("reused")).alias("reused"),
+    ).select("code", "pa.name", "pa.regione", "registered", "first_release", "published", "reused")
+
+
 def _entry_rules(entries: DataFrame, registry: DataFrame) -> tuple[DataFrame, list]:
     """Entries with registry and repeated-slug flags, and the rules of the strict job."""
     known = registry.where(F.col("cod_amm").isNotNull()).select(F.lower("cod_amm").alias("code"))
@@ -289,6 +311,12 @@ def pa_registry_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return pa_registry_conflicts(read_table(spark, root, "pa_registry"))
 
 
+def pa_adoption_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return pa_adoption_profile(
+        read_table(spark, root, "pa_registry"), read_table(spark, root, "onboarding_registrations"),
+        read_table(spark, root, "catalogue_entries"))
+
+
 def onboarding_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return onboarding_daily(
         read_table(spark, root, "onboarding_registrations"), read_table(spark, root, "catalogue_entries")
@@ -310,19 +338,10 @@ def catalogue_entry_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the five catalogue tables from one read of each input.
-
-    The three inputs are first staged once (catalogue pruned to the fields
-    the tables use); every table is then computed from the staged copies,
-    which also cuts the lineage back to the landed files.
-    """
-    stage = fresh_dir(spark, "staging/catalogue")
-    read_table(spark, root, "catalogue_entries").write.parquet(f"{stage}/entries")
-    read_table(spark, root, "pa_registry").select("reg_pos", "cod_amm", "Regione").write.parquet(f"{stage}/registry")
-    read_table(spark, root, "onboarding_registrations").write.parquet(f"{stage}/onboarding")
-    entries = spark.read.parquet(f"{stage}/entries")
-    registry = spark.read.parquet(f"{stage}/registry")
-    onboarding = spark.read.parquet(f"{stage}/onboarding")
+    """Publish the five catalogue tables, each from a scan of only the fields it uses."""
+    entries = read_table(spark, root, "catalogue_entries")
+    registry = read_table(spark, root, "pa_registry")
+    onboarding = read_table(spark, root, "onboarding_registrations")
     target = f"{shared_dir(spark)}/civicpulse/published"
     tables = {
         "catalog_daily": catalog_daily(entries),

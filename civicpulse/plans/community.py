@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import (
-    date_lit, day_of_text, day_start_instant, epoch_day, epoch_text_day, instant_lit, parse_instant,
+    date_lit, day_of_text, day_start_instant, epoch_day, epoch_text_day, instant_lit, month_start,
+    parse_instant,
 )
 from civicpulse.functions.numeric import int_text
 from civicpulse.operators.aggregates import align_metrics, metric_table
@@ -150,6 +151,22 @@ def code_activity_weekly(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
     )
 
 
+def code_contributor_retention(records: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Of the people whose first commit fell in a month, how many commit in each later month.
+
+    A contributor is reduced to the set of their active months, one entry per
+    calendar month at most, so a busy author costs no more than any other.
+    """
+    commits = with_record_day(records.where(_is_commit())).where((F.col("day") < date_lit(as_of)) & _author().isNotNull())
+    people = commits.groupBy(_author().alias("author")).agg(F.collect_set(month_start(F.col("day"))).alias("months"))
+    active = people.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counted = active.groupBy("cohort", since).agg(F.count("*").alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return counted.withColumn("cohort_size", size).select(
+        "cohort", "months_since", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"))
+
+
 def code_contributors_daily_approx(records: DataFrame, as_of: str = AS_OF, rsd: float = 0.01) -> DataFrame:
     """Per day with a named commit: HyperLogLog++ distinct authors and exact commits."""
     commits = _counted_code(records, as_of).where(_is_commit())
@@ -500,6 +517,10 @@ def code_activity_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     return code_activity_weekly(read_table(spark, root, "code_records"))
 
 
+def code_contributor_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return code_contributor_retention(read_table(spark, root, "code_records"))
+
+
 def code_contributors_daily_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return code_contributors_daily_approx(read_table(spark, root, "code_records"))
 

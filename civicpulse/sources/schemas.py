@@ -62,6 +62,7 @@ TABLE_DDL: dict[str, str] = {
         "item_pos BIGINT, address STRING, subscribed BOOLEAN, vars MAP<STRING, STRING>"
     ),
     "report_rows": "report STRING, site STRING, day STRING, row_pos INT, cells ARRAY<STRING>",
+    "chat_member_runs": "landing_pos BIGINT, run_at TIMESTAMP, member_id STRING, is_bot BOOLEAN, is_deleted BOOLEAN",
     "migration_records": "record_pos BIGINT, feed STRING, fields MAP<STRING, STRING>",
 }
 
