@@ -10,6 +10,7 @@ import math
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -405,3 +406,21 @@ def test_strict_details_fail_on_unlisted_codes_and_pass_on_clean_rows(spark, sf_
     assert issuance.issuance_details(clean, strict=True).where("FASCIA_ETA_DESC IS NULL").count() == 0
     with pytest.raises(Exception):
         issuance.issuance_details(requests.where("FASCIA_ETA = 0 OR FASCIA_ETA > 9"), strict=True).collect()
+
+
+@pytest.mark.parametrize("job, names", [
+    (issuance.issuance_by_age_job, ["FASCIA_ETA", "Fascia_eta", "totale"]),
+])
+def test_breakdowns_can_be_written_to_files(spark, tmp_path, job, names):
+    requests = [{"UID": i, "NUM_SETTIMANA": "2022_01", "FASCIA_ETA": code, "SESSO": code, "MODALITA_RILASCIO": code, "ID_RILASCIATE": 10 * code}
+                for i, code in enumerate((1, 2, 2))]
+    weekly = [{"feed": "overall", "year": 2022, "week": 1, "total": 100}]
+    for name, rows in (("identity_requests", requests), ("identity_weekly", weekly)):
+        schema = schema_of(name)
+        filled = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(filled, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    job(spark, str(tmp_path)).write.parquet(f"{tmp_path}/written")
+    written = pq.read_table(f"{tmp_path}/written")
+    assert written.column_names == names
+    assert sorted(zip(written[0].to_pylist(), written[2].to_pylist())) == [(1, 20.0), (2, 80.0)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
