@@ -411,6 +411,7 @@ def test_strict_details_fail_on_unlisted_codes_and_pass_on_clean_rows(spark, sf_
 @pytest.mark.parametrize("job, names", [
     (issuance.issuance_by_age_job, ["FASCIA_ETA", "Fascia_eta", "totale"]),
     (issuance.issuance_by_channel_job, ["MODALITA_RILASCIO", "Modalita_rilascio", "totale"]),
+    (issuance.issuance_by_sex_job, ["SESSO", "sesso", "totale"]),
 ])
 def test_breakdowns_can_be_written_to_files(spark, tmp_path, job, names):
     requests = [{"UID": i, "NUM_SETTIMANA": "2022_01", "FASCIA_ETA": code, "SESSO": code, "MODALITA_RILASCIO": code, "ID_RILASCIATE": 10 * code}
