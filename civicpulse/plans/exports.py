@@ -15,7 +15,7 @@ from civicpulse.sources.files import (
     scan_json_pages, scan_registry_tsv, scan_tsv, scan_xml_rows, scan_yaml_records, with_list_position,
 )
 from civicpulse.sources.schemas import schema_of
-from civicpulse.sources.sinks import publish_table, published_row_counts
+from civicpulse.sources.sinks import publish_table, published_row_counts, write_split
 from civicpulse.sources.tables import fresh_dir
 
 CARD_LINE = ("codice_istat", "comune", "provincia", "regione", "stato_comune", "popolazione", "totale_cie_emesse")
@@ -103,8 +103,7 @@ def card_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 def card_exports_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Publish the good lines of all archived exports as ``card_exports_load``, and return the bad ones from their quarantine table."""
     stage = fresh_dir(spark, "quarantine/card_exports")
-    # One reading of the exports is split into good and bad lines.
-    card_export_lines(spark, folder).withColumn("bad", F.col("reason").isNotNull()).write.partitionBy("bad").parquet(stage)
+    write_split(card_export_lines(spark, folder).withColumn("bad", F.col("reason").isNotNull()), "bad", ("true", "false"), stage)
     lines = spark.read.schema("exported_at TIMESTAMP, line STRING, reason STRING, bad BOOLEAN, " + ", ".join(
         f"{name} {'BIGINT' if name in ('popolazione', 'totale_cie_emesse') else 'STRING'}" for name in CARD_LINE)).parquet(stage)
     publish_table(lines.where("not bad").select("exported_at", *CARD_LINE), "card_exports_load", target)

@@ -184,3 +184,11 @@ def test_published_tables_follow_the_warehouse_setting(spark):
     finally:
         spark.conf.unset("civicpulse.warehouse")
     assert shared_dir(spark) != target
+
+
+def test_split_write_streams_rows_into_partition_folders(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "good"), (2, "bad"), (3, "good"), (4, "good")], "id INT, state STRING")
+    sinks.write_split(rows, "state", ("good", "bad"), f"{tmp_path}/split")
+    back = spark.read.schema(rows.schema).parquet(f"{tmp_path}/split")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert spark.read.parquet(f"{tmp_path}/split/state=bad").collect() == [(2,)]
