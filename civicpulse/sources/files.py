@@ -10,7 +10,9 @@ from __future__ import annotations
 import io
 import json
 import sys
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -23,6 +25,23 @@ from pyspark.sql.types import (
 
 from civicpulse.sources.tables import fresh_dir
 
+#: Tasks that list the folders of one level; Spark would start up to 10,000, nearly one for each folder.
+LISTING_TASKS = 256
+_listing = threading.Lock()
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Files are listed by ``LISTING_TASKS`` tasks at most while this is open; the session's own setting holds again afterwards."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _listing:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), LISTING_TASKS))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
 
 def scan_tsv(spark: SparkSession, path: str, schema: StructType | str, quoted_lines: bool = False) -> DataFrame:
     """A tab-separated file with a header, read with a declared schema.
@@ -177,6 +196,18 @@ def scan_yaml_records(spark: SparkSession, path: str, record_schema: StructType
     ).select("source_file", "source_pos", "r.*")
 
 
+def _folder_value(path: Column, name: str) -> Column:
+    """The text that stands for ``name`` in the folder ``name=...`` of ``path``, with escaped signs restored as in Spark's partitions."""
+    # The path is a URL, in which signs that Spark escaped in a folder's name are escaped once more.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    raw = F.regexp_extract(plain, f"(?s)^.*/\\Q{name}\\E=([^/]+)/", 1)
+    parts = F.split(raw, "%(?=[0-9A-Fa-f]{2})")
+    sign = lambda part: F.char(F.conv(F.substring(part, 1, 2), 16, 10).cast("int"))
+    text = F.array_join(F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(F.concat(sign(part), F.substr(part, F.lit(3))))), "")
+    missing = F.raise_error(F.concat(F.lit(f"no folder {name}=... above the page "), path))
+    return F.when(raw == "", missing).when(raw != "__HIVE_DEFAULT_PARTITION__", text)
+
+
 def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | str, items: str | None, folders: tuple[str, ...] = ()) -> DataFrame:
     """Flatten landed JSON pages into one row per record.
 
@@ -187,11 +218,12 @@ def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | st
     columns that stand in the path only (``repo=x/page.json``); they stay
     text. A page that is not valid JSON, or has no array there, fails the job.
     """
-    pages = (
-        spark.read.format("text").option("wholetext", True)
-        .schema(", ".join(f"`{name}` STRING" for name in ("value", *folders))).load(path)
-        .select("value", F.col("_metadata.file_path").alias("page_file"), *folders)
-    )
+    # Folder names are taken from the paths: Spark's own discovery of partitions takes time with the square of their number.
+    reader = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", bool(folders)).schema("value STRING")
+    with _few_listing_tasks(spark):
+        files = reader.load(path)
+    page_file = F.col("_metadata.file_path")
+    pages = files.select("value", page_file.alias("page_file"), *[_folder_value(page_file, name).alias(name) for name in folders])
     if items is None and isinstance(page_schema, str):
         page_schema = f"ARRAY<{page_schema}>"
     found: Column = F.from_json("value", page_schema, {"mode": "FAILFAST"})

@@ -97,6 +97,26 @@ def test_json_pages_in_folders_and_deep_envelopes(spark):
             read()
 
 
+def test_json_pages_in_many_folders_are_listed_by_few_tasks(spark):
+    folder, setting = _tmp(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    repos = [f"{i}+%" for i in range(files.LISTING_TASKS + 44)]
+    for repo in repos:
+        os.makedirs(inside := os.path.join(folder, f"repo={repo.replace('%', '%25')}"))
+        with open(os.path.join(inside, "1.json"), "w") as fh:
+            json.dump([{"x": repo}], fh)
+    before, context = spark.conf.get(setting), spark.sparkContext
+    context.setJobGroup(folder, "list pages")
+    found = files.scan_json_pages(spark, folder, "STRUCT<x: STRING>", None, ("repo",))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(folder) for stage in status.getJobInfo(job).stageIds]
+    assert sum(status.getStageInfo(stage).numTasks for stage in stages) == files.LISTING_TASKS
+    assert spark.conf.get(setting) == before
+    # No folder is a partition, as Spark compares all partitions with each other.
+    assert "repo#" not in found._jdf.queryExecution().optimizedPlan().collectLeaves().head().output().toString()
+    assert sorted((r["repo"], r["x"]) for r in found.collect()) == sorted((repo, repo) for repo in repos)
+
+
 def test_json_pages_bare_arrays_and_envelopes(spark):
     folder = _tmp()
     with open(os.path.join(folder, "page-0001.json"), "w") as fh:
