@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from civicpulse.llm.staging import sampled, staged
 from civicpulse.sources.tables import read_table
 
-#: Contractions, then letters, digits or other signs, each with a space before them, then white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Letters, contractions, digits or other signs, then white space; all but contractions may have a space before them.
+#: Letters stand first, as most words are such and no other part can begin like them.
+WORD_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Documents from which frequent words are taken, and the number of words kept.
 SAMPLE_DOCS = 20_000
 FREQUENT_WORDS = 300_000
@@ -78,7 +79,7 @@ class BytePairs:
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    buckets.setdefault((left * 31 + right) % _BUCKETS, []).append((left, right, rank))
+                    buckets.setdefault((left << 16 | right) % _BUCKETS, []).append((left, right, rank))
         slots = 3 * sum(map(len, buckets.values())) // 2 + 1
         offsets, pairs = [0] * _BUCKETS, [-1] * (slots + _NONE + 1)
         draw = Random(1)
@@ -100,37 +101,35 @@ class BytePairs:
         pair to merge next. A merge changes only the pairs beside it. The
         state's ends are pairs with nothing, which have no rank.
         """
-        def let(value: Column, body: Callable[[Column], Column]) -> Column:
-            return F.get(F.transform(F.array(value), body), F.lit(0))
+        def having(value: Column, pairs: Column, body: Callable[[Column, Column], Column]) -> Column:
+            # Computes the value once. A fold hands its state on as it is, while a transform would copy the array it returns.
+            return F.aggregate(F.array(value), pairs, body)
 
         def fold(word: Column, known: Column) -> Column:
-            def pair(left: Column, right: Column) -> Column:
-                parts = F.shiftleft(left.cast("long"), 16) + right
-                slot = F.get(known["offsets"], (left * 31 + right) % _BUCKETS) + right
+            def ranked(parts: Column) -> Column:
+                slot = F.get(known["offsets"], (parts % _BUCKETS).cast("int")) + parts.bitwiseAND(_NONE).cast("int")
                 found = F.get(known["pairs"], slot)
-                return F.when(found.bitwiseAND((1 << 32) - 1) == parts, found).otherwise(parts + (_NONE << 32))
-
-            left_part = lambda found: F.shiftright(found, 16).bitwiseAND(_NONE).cast("int")
-            right_part = lambda found: found.bitwiseAND(_NONE).cast("int")
-
-            def merge(pairs: Column, best: Column) -> Column:
-                token = F.shiftright(best, 32).cast("int")
-                return let(F.array_position(pairs, best).cast("int"), lambda i: F.concat(
-                    F.slice(pairs, 1, i - 2),
-                    F.array(pair(left_part(F.get(pairs, i - 2)), token), pair(token, right_part(F.get(pairs, i)))),
-                    F.slice(pairs, i + 2, F.size(pairs))))
-
-            nothing = F.lit(_NONE)
-            start = F.concat(
-                F.array(pair(nothing, F.get(word, F.lit(0)))),
-                F.transform(word, lambda byte, i: pair(byte, F.coalesce(F.get(word, i + 1), nothing))))
-            step = lambda pairs, _: let(F.array_min(pairs), lambda best: F.when(best >= _NONE << 32, pairs).otherwise(merge(pairs, best)))
+                return F.when(found.bitwiseAND((1 << 32) - 1) == parts, found).otherwise(parts.bitwiseOR(_NONE << 32))
+
+            def merge(pairs: Column, at: Column, best: Column) -> Column:
+                token = F.shiftright(best, 32)
+                before = F.get(pairs, at - 2).bitwiseAND(_NONE << 16).bitwiseOR(token)
+                after = F.shiftleft(token, 16).bitwiseOR(F.get(pairs, at).bitwiseAND(_NONE))
+                return F.flatten(F.array(
+                    F.slice(pairs, 1, at - 2), F.transform(F.array(before, after), ranked), F.slice(pairs, at + 2, F.size(pairs))))
+
+            def step(pairs: Column, _: Column) -> Column:
+                return having(F.array_min(pairs), pairs, lambda pairs, best: F.when(best >= _NONE << 32, pairs).otherwise(
+                    having(F.array_position(pairs, best).cast("int"), pairs, lambda pairs, at: merge(pairs, at, best))))
+
+            nothing = F.array(F.lit(_NONE))
+            neighbours = F.zip_with(F.concat(nothing, word), F.concat(word, nothing), lambda a, b: F.shiftleft(a.cast("long"), 16) + b)
             # Four hexadecimal digits for each id are one character of UTF-16.
-            digits = lambda found: F.substring(F.hex(left_part(found) + _NONE + 1), 2, 4)
+            digits = lambda found: F.substring(F.hex(F.shiftright(found, 16).bitwiseAND(_NONE) + _NONE + 1), 2, 4)
             ids = lambda pairs: F.array_join(F.transform(F.slice(pairs, 2, F.size(pairs)), digits), "")
-            return F.aggregate(word, start, step, lambda pairs: F.decode(F.unhex(ids(pairs)), "UTF-16BE"))
+            return F.aggregate(word, F.transform(neighbours, ranked), step, lambda pairs: F.decode(F.unhex(ids(pairs)), "UTF-16BE"))
 
-        return let(self._rank_map(), lambda known: F.transform(words, lambda word: fold(word, known)))
+        return F.get(F.transform(F.array(self._rank_map()), lambda known: F.transform(words, lambda word: fold(word, known))), F.lit(0))
 
     def _spell(self) -> Callable[[list[str]], pa.Array]:
         """A function that gives the token ids of each word's bytes."""

@@ -221,6 +221,14 @@ def test_byte_pairs_match_the_reference_tokenizer(spark):
             assert bytes(r["back"]).decode() == (r["text"] or "")
 
 
+def test_merging_looks_up_a_pair_in_few_places(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"abab": 257}
+    merged = spark.createDataFrame([([[*b"ababc"]],)], "words array<array<int>>").select(byte_pairs.BytePairs(ranks).merged(F.col("words")).alias("ids"))
+    assert merged.first()["ids"] == [chr(257) + "c"]
+    # Every mention of the ranks is evaluated for each pair: one finds a pair and one returns it, at the start and in a merge.
+    assert merged._jdf.queryExecution().analyzed().toString().count(".offsets") <= 4
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     texts = ["Under the MIT\nLicense or Apache license; MIT license.", notice, "a license to mit", "gnu general license"]
