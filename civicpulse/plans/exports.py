@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.sources.files import (
-    scan_json_pages, scan_registry_tsv, scan_tsv, scan_xml_rows, scan_yaml_records, with_list_position,
+    parsed_once, scan_json_pages, scan_registry_tsv, scan_tsv, scan_xml_rows, scan_yaml_records, with_list_position,
 )
 from civicpulse.sources.schemas import schema_of
 from civicpulse.sources.sinks import publish_table, published_row_counts, write_split
@@ -43,7 +43,7 @@ def catalogue_list(spark: SparkSession, folder: str) -> DataFrame:
     entry = schema_of("catalogue_entries")
     fields = [f for f in entry if f.name != "list_pos"]
     records = scan_yaml_records(spark, folder, type(entry)(fields))
-    return with_list_position(records).select("src_pos", *[f.name for f in fields])
+    return with_list_position(parsed_once(records)).select("src_pos", *[f.name for f in fields])
 
 
 def registry_export(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +59,7 @@ def card_rollout_export(spark: SparkSession, path: str) -> DataFrame:
 def migration_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The registry-migration feeds from XML files in ``feed=...`` folders, each record with its place in its feed as ``src_pos``."""
     records = scan_xml_rows(spark, folder).withColumn("feed", F.url_decode(F.regexp_extract("source_file", "/feed=([^/]*)/", 1)))
-    return with_list_position(records, "feed").select("feed", "src_pos", "fields")
+    return with_list_position(parsed_once(records), "feed").select("feed", "src_pos", "fields")
 
 
 def exports_refresh(spark: SparkSession, folder: str, target: str) -> DataFrame:

@@ -27,6 +27,8 @@ from civicpulse.sources.tables import fresh_dir
 
 #: Tasks that list the folders of one level; Spark would start up to 10,000, nearly one for each folder.
 LISTING_TASKS = 256
+#: Tasks that read JSON pages, or as many as the cluster has cores; Spark would start one for some 30 small pages.
+READING_TASKS = 1_000
 _listing = threading.Lock()
 
 
@@ -57,10 +59,18 @@ def scan_tsv(spark: SparkSession, path: str, schema: StructType | str, quoted_li
     )
 
 
+def parsed_once(records: DataFrame) -> DataFrame:
+    """``records``, kept in the shared folder, so that jobs that use them more than once don't parse their files again."""
+    stage = fresh_dir(records.sparkSession, "staging/records")
+    records.write.parquet(stage)
+    return records.sparkSession.read.schema(records.schema).parquet(stage)
+
+
 def with_list_position(records: DataFrame, *groups: str) -> DataFrame:
     """``records`` with ``src_pos``: the place of each in its whole list, from 0, over all files in the order of their names.
 
     ``source_pos`` is the place within ``source_file``. Each value of ``groups`` has a list of its own.
+    ``records`` are read twice, see ``parsed_once``.
     """
     before = Window.partitionBy(*groups).orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = records.groupBy(*groups, "source_file").agg((F.max("source_pos") + 1).alias("rows"))
@@ -224,6 +234,7 @@ def scan_json_pages(spark: SparkSession, path: str, page_schema: StructType | st
         files = reader.load(path)
     page_file = F.col("_metadata.file_path")
     pages = files.select("value", page_file.alias("page_file"), *[_folder_value(page_file, name).alias(name) for name in folders])
+    pages = pages.coalesce(max(READING_TASKS, spark.sparkContext.defaultParallelism))
     if items is None and isinstance(page_schema, str):
         page_schema = f"ARRAY<{page_schema}>"
     found: Column = F.from_json("value", page_schema, {"mode": "FAILFAST"})

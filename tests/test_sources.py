@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from civicpulse.plans import exports
 from civicpulse.sources import files, sinks
 from civicpulse.sources.tables import fresh_dir, shared_dir
 
@@ -117,6 +118,22 @@ def test_json_pages_in_many_folders_are_listed_by_few_tasks(spark):
     assert sorted((r["repo"], r["x"]) for r in found.collect()) == sorted((repo, repo) for repo in repos)
 
 
+def test_many_small_json_pages_are_read_by_few_tasks(spark):
+    folder, setting = _tmp(), "spark.sql.files.maxPartitionBytes"
+    pages = files.READING_TASKS + 100
+    for i in range(pages):
+        with open(os.path.join(folder, f"{i}.json"), "w") as fh:
+            json.dump([{"x": str(i)}], fh)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")  # each page is a partition of its own
+    try:
+        found = files.scan_json_pages(spark, folder, "STRUCT<x: STRING>", None)
+        assert found.rdd.getNumPartitions() == files.READING_TASKS
+        assert sorted(int(r["x"]) for r in found.collect()) == list(range(pages))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_json_pages_bare_arrays_and_envelopes(spark):
     folder = _tmp()
     with open(os.path.join(folder, "page-0001.json"), "w") as fh:
@@ -194,6 +211,22 @@ def test_yaml_records_from_lists_and_keyed_lists(spark):
     assert [r["ipa"] for r in regs] == ["c_1", "c_2"] and regs[0]["timestamp"].startswith("2020-01-01")
 
 
+def test_yaml_and_xml_exports_are_parsed_once(spark):
+    lists, feeds = _tmp(), _tmp()
+    for i in range(2):
+        with open(os.path.join(lists, f"{i}.yml"), "w") as fh:
+            fh.write(f"- slug: a{i}\n- slug: b{i}\n")
+    os.makedirs(os.path.join(feeds, "feed=plan"))
+    with open(os.path.join(feeds, "feed=plan", "1.xml"), "w") as fh:
+        fh.write("<ROWS><ROW><a>1</a></ROW><ROW><a>2</a></ROW></ROWS>")
+    catalogue, migration = exports.catalogue_list(spark, lists), exports.migration_feeds(spark, feeds)
+    assert [(r["src_pos"], r["slug"]) for r in catalogue.orderBy("src_pos").collect()] == [(0, "a0"), (1, "b0"), (2, "a1"), (3, "b1")]
+    assert [(r["src_pos"], r["fields"]) for r in migration.orderBy("src_pos").collect()] == [(0, {"a": "1"}), (1, {"a": "2"})]
+    # Places are numbered in two passes over the records; neither may parse the files again.
+    for found in (catalogue, migration):
+        assert "MapInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_published_tables_follow_the_warehouse_setting(spark):
     target = _tmp()
     spark.conf.set("civicpulse.warehouse", target)
